@@ -25,7 +25,7 @@ def _norm(value, digits: int):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, digits)
+        return float(f"{value:.{digits}g}") if value != 0 else 0.0
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
@@ -37,7 +37,7 @@ def _bag(rows, digits):
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def assert_same(df, sql: str, base_dir: str, digits: int = 6) -> int:
+def assert_same(df, sql: str, base_dir: str, digits: int = 9) -> int:
     """Spark DataFrame ``df`` and ``sql`` give the same bag of rows; returns the row count."""
     cols, expected = duck_rows(sql, base_dir)
     got = [tuple(r) for r in df.collect()]
