@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import cut_lineage
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -15,28 +17,51 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def running_sums(df: DataFrame, order: Sequence[Column], sums: Sequence[str],
-                 prefix: str = "cum_", partitions: int | None = None) -> DataFrame:
-    """Add ``<prefix><c>``: the sum of ``c`` over every row at or before this one in ``order``.
+_COMBINE = {"sum": (F.sum, lambda a, b: a + b), "max": (F.max, F.greatest),
+            "min": (F.min, F.least)}
+
+
+def running_agg(df: DataFrame, order: Sequence[Column], cols: Sequence[str], fn: str = "sum",
+                prefix: str = "cum_", inclusive: bool = True,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``<prefix><c>``: ``fn`` (sum, max or min) of ``c`` over the rows before this one
+    in ``order`` (and this one when ``inclusive``).
 
-    ``order`` must be a total order. Rows are range-partitioned on it, summed inside each
-    partition, and shifted by the totals of the partitions before it; only one small row per
-    partition meets in a single task, so the work spreads however large the input grows.
+    ``order`` must be a total order. Rows are range-partitioned on it, so a hot key is split
+    over several tasks; each task aggregates its own rows, and the totals of the partitions
+    before it (one small row per partition) are folded in through a broadcast join.
     """
+    agg, combine = _COMBINE[fn]
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local_w = (Window.partitionBy("_pid").orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.select("*", *[F.sum(c).over(local_w).alias(f"_loc_{c}") for c in sums])
-    totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums])
+    # Range bounds come from a sample, and a recomputed input may be sampled differently; the
+    # partitioned rows are therefore written once to the checkpoint folder and read by both
+    # the per-partition pass and the offsets pass.
+    ranged = cut_lineage(df.repartitionByRange(n, *order)).withColumn(
+        "_pid", F.spark_partition_id())
+    end = Window.currentRow if inclusive else -1
+    local_w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                     end)
+    local = ranged.select("*", *[agg(c).over(local_w).alias(f"_loc_{c}") for c in cols])
+    totals = ranged.groupBy("_pid").agg(*[agg(c).alias(f"_tot_{c}") for c in cols])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_pid", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
-                  for c in sums])
+    offsets = totals.select("_pid", *[agg(f"_tot_{c}").over(before).alias(f"_off_{c}")
+                                      for c in cols])
     joined = local.join(F.broadcast(offsets), "_pid")
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"{prefix}{c}") for c in sums])
+
+    def fold(c):
+        loc, off = F.col(f"_loc_{c}"), F.col(f"_off_{c}")
+        if fn == "sum":
+            return F.coalesce(loc, F.lit(0)) + F.coalesce(off, F.lit(0))
+        return F.coalesce(combine(loc, off), loc, off)
+
+    return joined.select(*[F.col(c) for c in df.columns],
+                         *[fold(c).alias(f"{prefix}{c}") for c in cols])
+
+
+def running_sums(df: DataFrame, order: Sequence[Column], sums: Sequence[str],
+                 prefix: str = "cum_", partitions: int | None = None) -> DataFrame:
+    """Add ``<prefix><c>``: the sum of ``c`` over every row at or before this one in ``order``."""
+    return running_agg(df, order, sums, "sum", prefix, True, partitions)
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
