@@ -135,3 +135,29 @@ sc AS (SELECT win.doc_id, win.sequence, win.s, win.i, product(w.wt) AS score
        GROUP BY ALL)
 SELECT doc_id, sequence, max(score) AS score FROM sc GROUP BY doc_id, sequence
 """
+
+
+def binding_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training table for binding-site prediction, one row per peak and sample (the UTC day
+    of the peak): motif score of the key's sequence (the md5-derived DNA of the document whose
+    id equals the key), count and mean, max and min of overlapping signal values, distance to
+    the nearest site, and the overlap label."""
+    peaks, _ = _peaks_signals(spark, base_dir)
+    peaks = peaks.withColumn("sample", F.to_date(F.timestamp_seconds("start")))
+    stats = interval_signal(spark, base_dir).select(
+        F.col("peak_event").alias("event_id"), "key", "start", "end", "signals",
+        F.col("mean").alias("signal_mean"), F.col("max").alias("signal_max"),
+        F.col("min").alias("signal_min"))
+    near = nearest_site_distance(spark, base_dir).select(
+        F.col("peak_event").alias("event_id"), "key", "start", "end",
+        F.col("distance").alias("nearest_site")).distinct()
+    docs = read_table(spark, base_dir, "documents").where(F.col("text").isNotNull())
+    motif = docs.select(F.col("doc_id").alias("key"),
+                        iv.motif_score(iv.md5_dna(F.col("text"))).alias("motif_score"))
+    keys = ["event_id", "key", "start", "end"]
+    table = (peaks.join(motif, "key", "left").join(stats, keys, "left").join(near, keys, "left")
+             .select("sample", F.col("event_id").alias("peak_event"), "key", "start", "end",
+                     "motif_score", F.coalesce("signals", F.lit(0)).alias("signals"),
+                     "signal_mean", "signal_max", "signal_min", "nearest_site",
+                     (F.coalesce("signals", F.lit(0)) > 0).cast("int").alias("bound")))
+    return table
