@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters 0x00-0x20: what a JVM-style trim removes (spaces, tabs and control separators).
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
 
 
 def strip_control(col: Column) -> Column:
     """Remove leading and trailing characters 0x00-0x20 (Spark's ``trim`` removes only spaces)."""
-    return F.regexp_replace(col, _EDGE_CONTROL, "")
+    return F.btrim(col, F.lit(_CONTROL_CHARS))
 
 
 def is_blank(col: Column) -> Column:
