@@ -56,3 +56,48 @@ def _literal_pattern(sep: str) -> str:
 def literal_split(col: Column, sep: str) -> Column:
     """Split on a literal separator, keeping trailing empty parts."""
     return F.split(col, _literal_pattern(sep), -1)
+
+
+def parse_lookup_lines(lines, col: str = "line"):
+    """``(id, name)`` from 'id<TAB>name' lines: split at the first tab, trim the name, and drop
+    lines without a tab, with a non-integer id or with an empty first field."""
+    parts = F.split(F.col(col), "\t", 2)
+    ident = F.trim(parts[0]).try_cast("long")
+    return (lines.where((F.size(parts) == 2) & ident.isNotNull())
+            .select(ident.alias("id"), F.trim(parts[1]).alias("name")))
+
+
+def clean_numeric(col: Column, missing: str | None = None, floor: float | None = None) -> Column:
+    """Strip quotes; '?' (or empty) becomes ``missing`` (null by default); values below
+    ``floor`` are raised to it."""
+    text = F.translate(col, '"', "")
+    value = F.when(text.isin("?", ""), F.lit(missing)).otherwise(text).try_cast("double")
+    return F.when(value.isNotNull(), F.greatest(value, F.lit(floor))) if floor is not None \
+        else value
+
+
+def flags_to_names(flags: Column, names: list[str]) -> Column:
+    """Names at the positions where a flag is 1."""
+    arr = F.array(*[F.lit(n) for n in names])
+    pairs = F.filter(F.transform(flags, lambda f, i: F.struct(f.alias("f"), i.alias("i"))),
+                     lambda p: p["f"] == 1)
+    return F.transform(pairs, lambda p: arr[p["i"]])
+
+
+def rewrite_fields(df, col: str = "line", sep: str = "\t", width: int = 124, guard: int = 41):
+    """Positional repairs of wide records: for rows with ``width`` fields whose field ``guard``
+    is not '0', append field 26 to field 25, join fields 67 to 70 into field 67, and recode
+    field 0 ('2' becomes '-1', empty becomes '22')."""
+    parts = F.split(F.col(col), sep, -1)
+    keep = (F.size(parts) == width) & (parts[guard] != "0")
+    f0 = F.when(parts[0] == "2", "-1").when(parts[0] == "", "22").otherwise(parts[0])
+    fixed = F.transform(parts, lambda v, i: F.when(i == 0, f0)
+                        .when(i == 25, F.concat(v, parts[26]))
+                        .when(i == 67, F.concat(parts[67], parts[68], parts[69], parts[70]))
+                        .otherwise(v))
+    return df.where(keep).select(F.array_join(fixed, sep).alias(col))
+
+
+def xml_flagged_values(col: Column, tag: str, attr: str, flag: str = "Y") -> Column:
+    """Text of descendant ``tag`` elements whose ``attr`` equals ``flag``."""
+    return F.xpath(col, F.lit(f"//{tag}[@{attr}='{flag}']/text()"))

@@ -33,3 +33,11 @@ def signed_power_features(vec: Column) -> Column:
         F.transform(vec, lambda x: F.signum(x) * F.sqrt(F.abs(x))),
         vec,
     )
+
+
+def scale_and_normalize(vec: Column, weights: Column) -> Column:
+    """Multiply element-wise by ``weights`` (a diagonal), then divide by the L2 norm; a zero
+    row gives null."""
+    scaled = F.zip_with(vec, weights, lambda x, w: x * w)
+    n = norm2(scaled)
+    return F.when(n > 0, F.transform(scaled, lambda x: x / n))

@@ -113,3 +113,22 @@ def motif_score(seq: Column, matrix: list[list[float]] = MOTIF_WEIGHTS) -> Colum
 def md5_dna(text: Column) -> Column:
     """A 32-base DNA string from md5 of the text: hex digit value v becomes 'ACGT'[v mod 4]."""
     return F.translate(F.md5(text), "0123456789abcdef", "ACGTACGTACGTACGT")
+
+
+def extract_sequence(intervals: DataFrame, genome: DataFrame, chunk: int) -> DataFrame:
+    """The bases under each interval from a genome stored as fixed-size chunks
+    ``(contig, chunk_index, bases)``: each interval joins only the chunks it covers, and the
+    pieces are concatenated in order."""
+    first = F.floor(F.col("start") / chunk)
+    last = F.floor((F.col("end") - 1) / chunk)
+    need = intervals.withColumn("_id", F.monotonically_increasing_id()).withColumn(
+        "chunk_index", F.explode(F.sequence(first, F.greatest(first, last))))
+    pieces = need.join(genome, ["contig", "chunk_index"])
+    lo = F.greatest(F.col("start") - F.col("chunk_index") * chunk, F.lit(0)) + 1
+    hi = F.least(F.col("end") - F.col("chunk_index") * chunk, F.lit(chunk))
+    cut = pieces.withColumn("_piece", F.substring("bases", lo.cast("int"), (hi - lo + 1).cast("int")))
+    keys = [c for c in intervals.columns]
+    return (cut.groupBy("_id", *keys)
+            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(
+                F.struct("chunk_index", "_piece"))), lambda s: s["_piece"]), "").alias("sequence"))
+            .drop("_id"))

@@ -96,3 +96,79 @@ def lg_config_k(rsd: float) -> int:
 def approx_distinct(col: str, rsd: float = 0.05) -> Column:
     """Approximate distinct count from a mergeable HLL sketch; exact for small counts."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k(rsd)))
+
+
+def transform_column(df: DataFrame, col: str, expr: Column, alias: str) -> DataFrame:
+    """Replace ``col`` by ``expr`` named ``alias``, keeping the order of the other columns."""
+    return df.select(*[expr.alias(alias) if c == col else F.col(c) for c in df.columns])
+
+
+def filter_bounds(df: DataFrame, bounds: dict[str, tuple[float | None, float | None]]
+                  ) -> DataFrame:
+    """Rows strictly inside every ``(low, high)`` bound (``None`` leaves a side open)."""
+    cond = F.lit(True)
+    for c, (lo, hi) in bounds.items():
+        if lo is not None:
+            cond = cond & (F.col(c) > lo)
+        if hi is not None:
+            cond = cond & (F.col(c) < hi)
+    return df.where(cond)
+
+
+def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Frequency of each value combination, largest first (ties by value)."""
+    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("count"))
+            .orderBy(F.col("count").desc(), *[F.col(c).asc_nulls_last() for c in cols]))
+
+
+def count_distribution(df: DataFrame, col: str) -> DataFrame:
+    """How many values of ``col`` occur exactly n times: ``(n, values)``."""
+    per = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    return per.groupBy("n").agg(F.count(F.lit(1)).alias("values"))
+
+
+def left_join_default(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                      defaults: dict[str, object]) -> DataFrame:
+    """Left outer join; unmatched rows take ``defaults`` for the right-hand columns."""
+    joined = left.join(right, list(keys), "left")
+    return joined.select(*[F.coalesce(F.col(c), F.lit(defaults[c])).alias(c)
+                           if c in defaults else F.col(c) for c in joined.columns])
+
+
+def resolve_aliases(df: DataFrame, aliases: DataFrame, col: str) -> DataFrame:
+    """Replace ids found in ``aliases(alias, canonical)`` by their canonical id (one hop);
+    unmatched ids are kept."""
+    a = aliases.select(F.col("alias").alias(col), F.col("canonical").alias("_canon"))
+    return (df.join(a, col, "left").withColumn(col, F.coalesce("_canon", col))
+            .select(*df.columns))
+
+
+def off_topic_visits(events: DataFrame, users: DataFrame, user: str = "user_id",
+                     topic: str = "topic", topics: str = "topics") -> DataFrame:
+    """Per user, events whose topic is not in the user's topic list."""
+    joined = events.join(users.select(user, topics), user)
+    return (joined.where(~F.array_contains(F.col(topics), F.col(topic)))
+            .groupBy(user).agg(F.count(F.lit(1)).alias("off_topic")))
+
+
+def sample_rows(df: DataFrame, fraction: float, key: str | None = None, seed: int = 7,
+                with_replacement: bool = False) -> DataFrame:
+    """A sample of rows: Spark's sampler, or with ``key`` a repeatable one that keeps a row
+    when the md5 hash of (key, seed) falls below ``fraction``."""
+    if key is None:
+        return df.sample(with_replacement, fraction, seed)
+    h = F.conv(F.substring(F.md5(F.concat_ws(":", F.col(key).cast("string"), F.lit(seed))),
+                           1, 8), 16, 10).cast("double") / float(1 << 32)
+    return df.where(h < fraction)
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Bag union by column name; duplicates kept."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out
+
+
+def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    return (df.select(*cols) if cols else df).distinct()
