@@ -87,7 +87,7 @@ def similar_vectors(spark: SparkSession, base_dir: str, n: int = 10) -> DataFram
     return top.select(F.col("rank").cast("int"), "vec_id", "cosine")
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------------------
 
 _CLEAN_SQL = """
 WITH clean AS (

@@ -80,7 +80,7 @@ def motif_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         "score", iv.motif_score(F.col("sequence")))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------------------
 
 _INTERVALS_SQL = """
 WITH i AS (SELECT event_id, event_type, user_id AS key, (epoch_us(ts) // 1000000) AS start,

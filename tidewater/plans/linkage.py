@@ -85,7 +85,7 @@ def linkage_linear_svm(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.withColumn("prediction", (F.col("margin") > 0).cast("int"))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------------------
 
 _LONG_SQL = """
 WITH b AS (SELECT is_match, cmp_first_1, cmp_first_2, cmp_last_1, cmp_last_2, cmp_sex,

@@ -106,7 +106,7 @@ def return_density(spark: SparkSession, base_dir: str) -> DataFrame:
         "i", "x", "density")
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------------------
 
 _FILLED_SQL = """
 WITH daily AS (SELECT symbol, day, max(close) AS close, max(kind) AS kind FROM price_history

@@ -18,8 +18,9 @@ def access_log_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_parse_quarantine(parsed: DataFrame, path: str) -> None:
-    """Write the lines that did not parse, replacing the folder's previous content."""
-    parsed.where(~F.col("parsed")).select("source", "line").write.mode("overwrite").parquet(path)
+    """Write the lines that did not parse to a new folder."""
+    (parsed.where(~F.col("parsed")).select("source", "line").write.mode("errorifexists")
+     .parquet(path))
 
 
 def access_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_libsvm(df: DataFrame, path: str, label: str = "label", features: str = "features"
-                 ) -> None:
+def write_libsvm(df: DataFrame, path: str, label: str = "label", features: str = "features",
+                 mode: str = "errorifexists") -> None:
     """``label i:v ...`` with the non-zero entries of an ``array<double>``, 1-based indices."""
     pairs = F.filter(F.transform(F.col(features), lambda v, i: F.struct(
         (i + 1).alias("i"), v.alias("v"))), lambda p: p["v"] != 0)
     items = F.transform(pairs, lambda p: F.concat(p["i"].cast("string"), F.lit(":"),
                                                    p["v"].cast("string")))
     line = F.concat_ws(" ", F.col(label).cast("double").cast("string"), F.array_join(items, " "))
-    df.select(F.trim(line).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.trim(line).alias("value")).write.mode(mode).text(path)
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
@@ -28,11 +28,11 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
 
 
 def write_feature_text(df: DataFrame, path: str, label: str = "label",
-                       features: str = "features") -> None:
+                       features: str = "features", mode: str = "errorifexists") -> None:
     """``label,v1 v2 ...`` text lines."""
     line = F.concat(F.col(label).cast("double").cast("string"), F.lit(","),
                     F.array_join(F.transform(F.col(features), lambda v: v.cast("string")), " "))
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.mode(mode).text(path)
 
 
 def read_feature_text(spark: SparkSession, path: str) -> DataFrame:
