@@ -56,7 +56,7 @@ def confusion_metrics(df: DataFrame, actual: str = "actual", predicted: str = "p
     per_pred = cm.groupBy(F.col(predicted).alias("_c")).agg(F.sum("rows").alias("_pred"))
     stats = per_actual.join(per_pred, "_c", "left")
     out = cm.withColumn("accuracy", correct / total).join(
-        F.broadcast(stats), cm[actual] == stats["_c"], "left")
+        stats, cm[actual] == stats["_c"], "left")
     return out.select(actual, predicted, "rows", "accuracy",
                       F.try_divide(F.col("_tp"), F.col("_pred")).cast("double").alias("precision"),
                       F.try_divide(F.col("_tp"), F.col("_real")).cast("double").alias("recall"))

@@ -200,7 +200,7 @@ def merged_user_features(spark: SparkSession, base_dir: str) -> DataFrame:
     types = (feed.select("event_type").distinct()
              .withColumn("_i", F.row_number().over(Window.orderBy("event_type")) - 1))
     n_types = types.agg(F.count(F.lit(1)).alias("_n"))
-    indexed = per_type.join(F.broadcast(types), "event_type")
+    indexed = per_type.join(types, "event_type")
     users = indexed.groupBy("user_id").agg(
         F.array_sort(F.collect_list(F.struct("event_type", "value", "_i"))).alias("_f"))
     items = F.transform("_f", lambda s: F.concat(s["event_type"], F.lit(":"),
