@@ -154,3 +154,51 @@ def test_stream_union_and_batch_log(spark, scratch):
                                  os.path.join(scratch, "ck"))
     log = spark.read.jdbc(url, "batch_log").collect()
     assert [(r["BATCH_ID"] if "BATCH_ID" in r else r["batch_id"], r[1]) for r in log] == [(0, 1)]
+
+
+def test_linear_regression_and_pandas_udf(spark):
+    from pyspark.ml.functions import array_to_vector
+    from tidewater.operators import models
+    rows = [(float(x), [float(x)], 3.0 + 2.0 * x) for x in range(20)]
+    df = spark.createDataFrame(rows, "x double, f array<double>, label double").withColumn(
+        "features", array_to_vector("f"))
+    model = models.linear_regression(df, scale=True)
+    pred = model.transform(df).select("label", "prediction").collect()
+    assert all(abs(r.label - r.prediction) < 1e-6 for r in pred)
+    out = models.scalar_udf(df, "x", lambda s: s * 10, "double", "x10")
+    assert out.agg(F.sum("x10")).first()[0] == 1900.0
+
+
+def test_per_batch_sql_preview_and_token_sink(spark, scratch):
+    lines = spark.createDataFrame([("a b",), ("b",)], "line string")
+    lines.write.parquet(os.path.join(scratch, "in", "0"))
+    stream = runner.file_stream(spark, os.path.join(scratch, "in", "*"), lines.schema)
+    runner.sql_per_batch(stream, "batch_lines", "SELECT count(*) AS n FROM batch_lines",
+                         os.path.join(scratch, "sql"), os.path.join(scratch, "ck1"))
+    got = runner.batch_output(spark, os.path.join(scratch, "sql"), "n long")
+    assert got.first()["n"] == 2
+    stream = runner.file_stream(spark, os.path.join(scratch, "in", "*"), lines.schema)
+    assert runner.preview(stream, "preview_lines", 1, os.path.join(scratch, "ck2")).count() == 1
+    url = "jdbc:derby:memory:tokens;create=true"
+    for _ in range(2):
+        stream = runner.file_stream(spark, os.path.join(scratch, "in", "*"), lines.schema)
+        runner.tokens_to_table(stream, url, "tokens", os.path.join(scratch, "ck3"))
+    assert spark.read.jdbc(url, "tokens").count() == 3
+
+
+def test_rewrite_fields_and_xml_flags(spark):
+    fields = ["x"] * 124
+    fields[0], fields[25], fields[26], fields[41] = "2", "a", "b", "1"
+    fields[67:71] = ["p", "q", "r", "s"]
+    skipped = list(fields)
+    skipped[41] = "0"
+    df = spark.createDataFrame([("\t".join(fields),), ("\t".join(skipped),), ("short",)],
+                               "line string")
+    out = strings.rewrite_fields(df).collect()
+    assert len(out) == 1
+    parts = out[0].line.split("\t")
+    assert parts[0] == "-1" and parts[25] == "ab" and parts[67] == "pqrs"
+    xml = spark.createDataFrame([('<r><D M="Y">one</D><D M="N">two</D><D M="Y">three</D></r>',)],
+                                "x string")
+    assert xml.select(strings.xml_flagged_values(F.col("x"), "D", "M")).first()[0] == \
+        ["one", "three"]
