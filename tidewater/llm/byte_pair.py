@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from tidewater.session import scratch_path
 
 #: Characters of text after which a block is closed; a longer text is a block of its own.
 BLOCK_CHARS = 1 << 25
+#: Places of words that a task packs together.
+PACKED_WORDS = 1 << 19
 _NO_ID = -(1 << 63)
 _SPACE_AFTER_SPACE = re.compile(r"\s\x20")
 _WORD_START = re.compile(r"(?<=\S)(?=\x20)|(?<=[a-z])(?=[.,!?;:#$%&*])")
@@ -71,8 +74,7 @@ class _Block:
         writer = FrameWriter(system.open_output_stream(_block_path(root, block), compression=None))
         writer.add(np.array(self.doc_ids, "<i8").tobytes())
         writer.add(np.array(self.lengths, "<u4").tobytes())
-        # The bytes of equal weight lie together, which packs better.
-        writer.add(rank[codes].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+        writer.add(_pack(rank[codes]))
         writer.close()
         words = list(self.numbers)
         return [words[i] for i in order]
@@ -87,31 +89,61 @@ def _read_block(folder: str, block: int) -> tuple[list[int], list[int], np.ndarr
     with system.open_input_file(_block_path(root, block)) as file:
         ids, lengths, codes = FrameReader(file)
     return (np.frombuffer(ids, "<i8").tolist(), np.frombuffer(lengths, "<u4").tolist(),
-            np.ascontiguousarray(np.frombuffer(codes, np.uint8).reshape(4, -1).T)
-            .view("<u4").ravel())
+            _unpack(codes))
 
 
 def _encode_words(tokenizer_json: str):
-    """(word, block, place) sorted by word -> (block, place, ids as bytes)."""
+    """(word, block, place) sorted by word -> (block, places, lengths, ids).
+
+    Each word is encoded when it first comes up. Results are packed by block, so that they travel
+    as a few long rows instead of one per word.
+    """
+    def packed(blocks: np.ndarray, places: np.ndarray, which: np.ndarray, known: list[np.ndarray]
+               ) -> pa.RecordBatch:
+        order = np.argsort(blocks, kind="stable")
+        names, begins = np.unique(blocks[order], return_index=True)
+        rows = []
+        for name, own in zip(names.tolist(), np.split(order, begins[1:]), strict=True):
+            found = [known[i] for i in which[own]]
+            rows.append({"block": name, "places": _pack(places[own]),
+                         "lengths": _pack(np.array([len(f) for f in found])),
+                         "ids": _pack(np.concatenate(found))})
+        return pa.RecordBatch.from_pylist(rows)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        last, known = None, b""
+        last, known, which, held = None, [], array("I"), []
         for batch in batches:
-            ids = []
             for word in batch.column(0).to_pylist():
-                if word != last:
-                    found = tokenizer.encode(word, add_special_tokens=False).ids
-                    last, known = word, array("I", found).tobytes()
-                ids.append(known)
-            yield pa.record_batch([batch.column(1), batch.column(2), pa.array(ids, pa.binary())],
-                                  ["block", "place", "ids"])
+                if word != last or not known:
+                    last = word
+                    known.append(np.array(tokenizer.encode(word, add_special_tokens=False).ids,
+                                          np.uint32))
+                which.append(len(known) - 1)
+            held.append((batch.column(1).to_numpy(), batch.column(2).to_numpy()))
+            if len(which) >= PACKED_WORDS:
+                yield packed(*map(np.concatenate, zip(*held, strict=True)), np.array(which), known)
+                known, which, held = [], array("I"), []
+        if which:
+            yield packed(*map(np.concatenate, zip(*held, strict=True)), np.array(which), known)
     return run
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """4-byte integers, compressed with their bytes of equal weight side by side."""
+    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return zstandard.ZstdCompressor().compress(planes)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+
+
 def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """``(doc_id, ids)`` of every row of ``documents`` (doc_id, text).
 
@@ -139,13 +171,17 @@ def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         if block.doc_ids:
             yield close(block)
 
-    def assemble(key: tuple, words: pd.DataFrame) -> pd.DataFrame:
-        table = np.empty(len(words), object)
-        table[words["place"].to_numpy()] = words["ids"].to_numpy()
+    def assemble(key: tuple, packs: pd.DataFrame) -> pd.DataFrame:
+        table = {}
+        for pack in packs.itertuples():
+            ends = (4 * np.cumsum(_unpack(pack.lengths), dtype=np.int64)).tolist()
+            ids = _unpack(pack.ids).tobytes()
+            table.update(zip(_unpack(pack.places).tolist(),
+                             map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=True))
         doc_ids, lengths, codes = _read_block(folder, key[0])
         rows, at = [], 0
         for length in lengths:
-            rows.append(b"".join(table[codes[at:at + length]]))
+            rows.append(b"".join(map(table.__getitem__, codes[at:at + length].tolist())))
             at += length
         return pd.DataFrame({"doc_id": pd.array([None if i == _NO_ID else i for i in doc_ids],
                                                 "Int64"), "ids": rows})
@@ -156,7 +192,8 @@ def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     words = blocks.select("block", F.posexplode("words").alias("place", "word")).select(
         "word", "block", "place")
     return (words.repartition("word").sortWithinPartitions("word")
-            .mapInArrow(_encode_words(tokenizer_json), "block long, place int, ids binary")
+            .mapInArrow(_encode_words(tokenizer_json),
+                        "block long, places binary, lengths binary, ids binary")
             .groupBy("block").applyInPandas(assemble, "doc_id long, ids binary"))
 
 

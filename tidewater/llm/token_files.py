@@ -211,5 +211,5 @@ def read_token_files(files: DataFrame, crc: bool = False) -> DataFrame:
         ("ids", pa.list_(pa.int64()))]
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), *fields])
     columns = "n_tokens long, ids_crc32 long" if crc else "ids array<long>"
-    return (files.select("path", "width", "start").repartition("path")
+    return (files.select("path", "width", "start").repartition(max(1, files.count()), "path")
             .mapInArrow(read, f"doc_id long, start long, {columns}"))
