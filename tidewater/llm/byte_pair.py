@@ -16,7 +16,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
@@ -31,6 +30,9 @@ from tidewater.session import scratch_path
 BLOCK_CHARS = 1 << 25
 #: Places of words that a task packs together.
 PACKED_WORDS = 1 << 19
+#: Bytes of ids that a task hands on together.
+OUTPUT_BYTES = 1 << 22
+_ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
 _NO_ID = -(1 << 63)
 _SPACE_AFTER_SPACE = re.compile(r"\s\x20")
 _WORD_START = re.compile(r"(?<=\S)(?=\x20)|(?<=[a-z])(?=[.,!?;:#$%&*])")
@@ -171,20 +173,25 @@ def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         if block.doc_ids:
             yield close(block)
 
-    def assemble(key: tuple, packs: pd.DataFrame) -> pd.DataFrame:
-        table = {}
-        for pack in packs.itertuples():
-            ends = (4 * np.cumsum(_unpack(pack.lengths), dtype=np.int64)).tolist()
-            ids = _unpack(pack.ids).tobytes()
-            table.update(zip(_unpack(pack.places).tolist(),
-                             map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=True))
-        doc_ids, lengths, codes = _read_block(folder, key[0])
-        rows, at = [], 0
-        for length in lengths:
-            rows.append(b"".join(map(table.__getitem__, codes[at:at + length].tolist())))
-            at += length
-        return pd.DataFrame({"doc_id": pd.array([None if i == _NO_ID else i for i in doc_ids],
-                                                "Int64"), "ids": rows})
+    def assemble(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All packs of one block -> its documents, a few megabytes at a time."""
+        table, block = {}, None
+        for pack in (row for batch in packs for row in batch.to_pylist()):
+            block = pack["block"]
+            ends = (4 * np.cumsum(_unpack(pack["lengths"]), dtype=np.int64)).tolist()
+            ids = _unpack(pack["ids"]).tobytes()
+            table.update(zip(_unpack(pack["places"]).tolist(),
+                             map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=False))
+        doc_ids, lengths, codes = _read_block(folder, block)
+        rows, at, size = [], 0, 0
+        for doc_id, length in zip(doc_ids, lengths, strict=True):
+            ids = b"".join(map(table.__getitem__, codes[at:at + length].tolist()))
+            rows.append({"doc_id": None if doc_id == _NO_ID else doc_id, "ids": ids})
+            at, size = at + length, size + len(ids)
+            if size >= OUTPUT_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _ENCODED)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, _ENCODED)
 
     blocks = save_table(
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -194,7 +201,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     return (words.repartition("word").sortWithinPartitions("word")
             .mapInArrow(_encode_words(tokenizer_json),
                         "block long, places binary, lengths binary, ids binary")
-            .groupBy("block").applyInPandas(assemble, "doc_id long, ids binary"))
+            .groupBy("block").applyInArrow(assemble, "doc_id long, ids binary"))
 
 
 def token_pieces(tokenizer_path: str) -> list[bytes]:
@@ -223,7 +230,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     pieces = token_pieces(tokenizer_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
             texts = [b"".join(map(pieces.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4")
                                   .tolist())).decode("utf-8", "replace") for ids in batch.column(1)]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())],
