@@ -5,9 +5,10 @@ them pick candidate pairs, the whole signatures and then the full sets confirm a
 linked documents form components.
 
 Documents with equal sets are handled as one. Within a band's bucket, members are first
-compared with one of them; only those that this leaves outside the bucket's largest component
-are compared with every member of other components. A large group of copies thus costs about as
-many comparisons as it has documents, and no link between components is left untried.
+compared with one of them, which joins up most of a group of copies. Only those that this leaves
+outside the bucket's largest component are then compared with the members of other components,
+in cells of bounded size that hand on nothing but links. No link between components is left
+untried.
 """
 
 from __future__ import annotations
@@ -31,8 +32,11 @@ BANDS, BAND_ROWS = 40, 6
 _RANDOM = np.random.default_rng(1_597)
 _FACTORS = _RANDOM.integers(0, 2**64, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 _SHIFTS = _RANDOM.integers(0, 2**64, BANDS * BAND_ROWS, dtype=np.uint64)
-#: Shares of equal minima scatter around the similarity; pairs this far below it are left out.
+#: Shares of equal minima scatter around the similarity; pairs this far below it (over six
+#: standard deviations) are left out.
 SIGNATURE_SLACK = 0.16
+#: Members of a bucket that are compared in one cell, about; larger buckets have several cells.
+CELL_ROWS = 1024
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -69,12 +73,13 @@ def _describe(size: int):
 
 
 def _contents(size: int):
-    """(doc_id, text) -> (doc_id, signature, shingles) with arrays as bytes."""
+    """(doc_id, text) -> (doc_id, signature, shingles) with arrays as bytes; of each
+    minimum the lowest byte is kept."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks, sets = [], []
             for shingles in shingle_sets(batch.column(1), size):
-                marks.append(signature(shingles).tobytes())
+                marks.append(signature(shingles).astype(np.uint8).tobytes())
                 sets.append(shingles.tobytes())
             yield pa.record_batch([batch.column(0), pa.array(marks, pa.binary()),
                                    pa.array(sets, pa.binary())],
@@ -85,7 +90,7 @@ def _contents(size: int):
 @F.pandas_udf(DoubleType())
 def signature_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     """Share of equal minima."""
-    return pd.Series([float(np.mean(np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32)))
+    return pd.Series([float(np.mean(np.frombuffer(x, np.uint8) == np.frombuffer(y, np.uint8)))
                       for x, y in zip(a, b, strict=True)], dtype="float64")
 
 
@@ -127,25 +132,62 @@ def _first_pairs(members: DataFrame, alike: Column) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _other_pairs(members: DataFrame, components: DataFrame, alike: Column) -> DataFrame:
-    """Pairs of a bucket's members in different components, each pair once."""
+def _compare_cell(percent: int):
+    """Members of a bucket in two blocks -> links between different components."""
+    least = percent / 100 - SIGNATURE_SLACK
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        rows = {c: table[c].to_numpy() for c in ("doc_id", "component", "main", "block", "n_shingles")}
+        first, second, band = (table[c][0].as_py() for c in ("first", "second", "band"))
+        marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(
+            table.num_rows, -1)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        found = []
+        for i in np.flatnonzero(rows["component"] != rows["main"]):
+            # Each pair once: with the main component, or from the smaller of two others; and in
+            # the first band only that it shares.
+            n = rows["n_shingles"]
+            wanted = (rows["component"] != rows["component"][i]) & (
+                (rows["component"] == rows["main"]) | (rows["doc_id"] > rows["doc_id"][i])) & (
+                100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
+            if first != second:
+                wanted &= rows["block"] != rows["block"][i]
+            others = np.flatnonzero(wanted)
+            equal = marks[others] == marks[i]
+            likely = equal.mean(axis=1) >= least
+            shared = equal[likely].reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
+            for j in others[likely][shared == band]:
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                    found.append({"a": rows["doc_id"][i], "b": rows["doc_id"][j]})
+        yield pa.RecordBatch.from_pylist(found, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+    return run
+
+
+def _other_links(members: DataFrame, components: DataFrame, contents: DataFrame, percent: int
+                 ) -> DataFrame:
+    """Links of a bucket's members between different components."""
     placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+        "bucket", "band", "doc_id", "n_shingles",
+        F.coalesce("component", "doc_id").alias("component"))
     placed = save_table(placed, "bucket-members")
     sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = (sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("components"),
-                                        F.max(F.struct("n", "component")).alias("largest"))
-            .where(F.col("components") > 1)
-            .select("bucket", F.col("largest.component").alias("main")))
-    mixed = save_table(placed.join(main, "bucket"), "mixed-buckets")
-    outside, all_members = (
-        rows.select("bucket", "main", F.col("doc_id").alias(k), F.col("n_shingles").alias(f"n_{k}"),
-                    F.col("component").alias(f"component_{k}"))
-        for k, rows in (("a", mixed.where(F.col("component") != F.col("main"))), ("b", mixed)))
-    return (outside.drop("main").join(all_members, "bucket")
-            .where((F.col("component_a") != F.col("component_b")) & alike
-                   & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b"))))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    mixed = (sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("components"),
+                                         F.sum("n").alias("n"),
+                                         F.max(F.struct("n", "component")).alias("largest"))
+             .where(F.col("components") > 1)
+             .select("bucket", F.col("largest.component").alias("main"),
+                     F.ceil(F.col("n") / CELL_ROWS).cast("int").alias("blocks")))
+    # A row goes to every cell of its block with another one, or with itself.
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    cells = (placed.join(mixed, "bucket")
+             .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+             .withColumn("other", other)
+             .withColumn("first", F.least("block", "other"))
+             .withColumn("second", F.greatest("block", "other")).drop("other", "blocks"))
+    return (cells.join(contents, "doc_id").groupBy("bucket", "first", "second")
+            .applyInArrow(_compare_cell(percent), "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -168,7 +210,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                          "equal-sets")
     firsts = known.join(classes.select(F.col("first_id").alias("doc_id"), "set_key"),
                         ["doc_id", "set_key"], "left_semi")
-    rows = firsts.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    rows = firsts.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     members = save_table(rows.join(shared.select("bucket"), "bucket"), "shared-buckets")
 
@@ -180,8 +222,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     links = save_table(_confirmed(_first_pairs(members, alike), contents, percent), "links")
     components = save_table(connected_components(links), "components")
-    more = _confirmed(_other_pairs(members, components, alike), contents, percent)
-    links = links.union(save_table(more, "links"))
+    more = save_table(_other_links(members, components, contents, percent), "links")
+    links = links.union(more)
     components = connected_components(links)
 
     found = (classes.join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
