@@ -189,7 +189,7 @@ def test_per_batch_sql_preview_and_token_sink(spark, scratch):
 def test_rewrite_fields_and_xml_flags(spark):
     fields = ["x"] * 124
     fields[0], fields[25], fields[26], fields[41] = "2", "a", "b", "1"
-    fields[67:71] = ["p", "q", "r", "s"]
+    fields[83], fields[88], fields[93], fields[98] = "p", "q", "r", "s"
     skipped = list(fields)
     skipped[41] = "0"
     df = spark.createDataFrame([("\t".join(fields),), ("\t".join(skipped),), ("short",)],

@@ -86,14 +86,14 @@ def flags_to_names(flags: Column, names: list[str]) -> Column:
 
 def rewrite_fields(df, col: str = "line", sep: str = "\t", width: int = 124, guard: int = 41):
     """Positional repairs of wide records: for rows with ``width`` fields whose field ``guard``
-    is not '0', append field 26 to field 25, join fields 67 to 70 into field 67, and recode
+    is not '0', append field 26 to field 25, put fields 83, 88, 93 and 98 together in field 67, and recode
     field 0 ('2' becomes '-1', empty becomes '22')."""
     parts = F.split(F.col(col), sep, -1)
     keep = (F.size(parts) == width) & (parts[guard] != "0")
     f0 = F.when(parts[0] == "2", "-1").when(parts[0] == "", "22").otherwise(parts[0])
     fixed = F.transform(parts, lambda v, i: F.when(i == 0, f0)
                         .when(i == 25, F.concat(v, parts[26]))
-                        .when(i == 67, F.concat(parts[67], parts[68], parts[69], parts[70]))
+                        .when(i == 67, F.concat(parts[83], parts[88], parts[93], parts[98]))
                         .otherwise(v))
     return df.where(keep).select(F.array_join(fixed, sep).alias(col))
 

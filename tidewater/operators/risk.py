@@ -95,7 +95,8 @@ def monte_carlo_returns(spark, mean, cov, weights, intercept, trials: int, seed:
     chol = np.linalg.cholesky(cov + np.eye(k) * 1e-18)
     n_parts = partitions or max(spark.sparkContext.defaultParallelism, trials // 1_000_000)
     base = spark.range(0, trials, numPartitions=n_parts)
-    z = [F.randn(seed + j) for j in range(k)]
+    # A task's generator starts at its seed plus its partition number, so seeds lie further apart.
+    z = [F.randn(seed + j * n_parts) for j in range(k)]
     x = [F.lit(float(mean[i])) + sum((F.lit(float(chol[i, j])) * z[j] for j in range(i + 1)),
                                      F.lit(0.0)) for i in range(k)]
     feats = [F.signum(v) * v * v for v in x] + [F.signum(v) * F.sqrt(F.abs(v)) for v in x] + x

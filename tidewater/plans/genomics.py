@@ -141,13 +141,21 @@ def binding_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training table for binding-site prediction, one row per peak and sample (the UTC day
     of the peak): motif score of the key's sequence (the md5-derived DNA of the document whose
     id equals the key), count and mean, max and min of overlapping signal values, distance to
-    the nearest site, and the overlap label."""
-    peaks, _ = _peaks_signals(spark, base_dir)
+    the nearest site, and the label: whether a purchase interval overlaps the peak. The signal
+    comes from clicks alone, so no feature holds the label."""
+    events = event_intervals(read_table(spark, base_dir, "events"))
+    peaks, bindings = (events.where(F.col("event_type") == t).select("event_id", "key", "start",
+                                                                     "end")
+                       for t in ("view", "purchase"))
+    clicks = events.where(F.col("event_type") == "click").select("key", "start", "end", "value")
+    peaks = iv.interval_flag(peaks, bindings, name="bound")
     peaks = peaks.withColumn("sample", F.to_date(F.timestamp_seconds("start")))
-    stats = interval_signal(spark, base_dir).select(
-        F.col("peak_event").alias("event_id"), "key", "start", "end", "signals",
-        F.col("mean").alias("signal_mean"), F.col("max").alias("signal_max"),
-        F.col("min").alias("signal_min"))
+    overlaps = iv.interval_join(peaks.select("event_id", "key", "start", "end").distinct(), clicks)
+    stats = overlaps.groupBy(*[F.col(f"a_{c}").alias(c) for c in ("event_id", "key", "start", "end")]
+                             ).agg(F.count(F.lit(1)).alias("signals"),
+                                   F.avg("b_value").alias("signal_mean"),
+                                   F.max("b_value").alias("signal_max"),
+                                   F.min("b_value").alias("signal_min"))
     near = nearest_site_distance(spark, base_dir).select(
         F.col("peak_event").alias("event_id"), "key", "start", "end",
         F.col("distance").alias("nearest_site")).distinct()
@@ -159,5 +167,5 @@ def binding_features(spark: SparkSession, base_dir: str) -> DataFrame:
              .select("sample", F.col("event_id").alias("peak_event"), "key", "start", "end",
                      "motif_score", F.coalesce("signals", F.lit(0)).alias("signals"),
                      "signal_mean", "signal_max", "signal_min", "nearest_site",
-                     (F.coalesce("signals", F.lit(0)) > 0).cast("int").alias("bound")))
+                     F.col("bound").cast("int").alias("bound")))
     return table

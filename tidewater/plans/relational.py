@@ -117,15 +117,14 @@ def price_quantity_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     ok = li.where(x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y))
     s = ok.agg(F.count(F.lit(1)).alias("rows"), F.covar_pop(x, y).alias("cxy"),
                F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"), F.avg(x).alias("mx"),
-               F.avg(y).alias("my"), F.corr(x, y).alias("correlation"))
+               F.avg(y).alias("my"))
     slope = F.try_divide(F.col("cxy"), F.col("vx"))
     mse = F.col("vy") - slope * F.col("cxy")
+    mse = F.when(mse.isNotNull(), F.greatest(mse, F.lit(0.0)))
     return s.select("rows", slope.alias("slope"),
                     (F.col("my") - slope * F.col("mx")).alias("intercept"),
-                    F.greatest(mse, F.lit(0.0)).alias("mse"),
-                    F.sqrt(F.greatest(mse, F.lit(0.0))).alias("rmse"),
-                    F.when(F.isnan("correlation"), None).otherwise(F.col("correlation"))
-                    .alias("correlation"))
+                    mse.alias("mse"), F.sqrt(mse).alias("rmse"),
+                    F.try_divide("cxy", F.sqrt("vx") * F.sqrt("vy")).alias("correlation"))
 
 
 PRICE_QUANTITY_FIT_SQL = """
@@ -197,7 +196,7 @@ def merged_user_features(spark: SparkSession, base_dir: str) -> DataFrame:
                     & (F.col("event_type") != ""))
     per_type = feed.groupBy("user_id", "event_type").agg(
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"))
-    types = (feed.select("event_type").distinct()
+    types = (ev.where(F.col("event_type") != "").select("event_type").distinct()
              .withColumn("_i", F.row_number().over(Window.orderBy("event_type")) - 1))
     n_types = types.agg(F.count(F.lit(1)).alias("_n"))
     indexed = per_type.join(types, "event_type")
@@ -217,7 +216,7 @@ MERGED_USER_FEATURES_SQL = """
 WITH feed AS (SELECT user_id, event_type, value FROM events
               WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND event_type <> ''),
 pt AS (SELECT user_id, event_type, coalesce(sum(value), 0.0) AS v FROM feed GROUP BY ALL),
-types AS (SELECT DISTINCT event_type FROM feed),
+types AS (SELECT DISTINCT event_type FROM events WHERE event_type <> ''),
 u AS (SELECT user_id, string_agg(event_type || ':' || printf('%.4f', v), ' '
                                  ORDER BY event_type) AS features FROM pt GROUP BY user_id)
 SELECT u.user_id, u.features,

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import weblogs
 from tidewater.operators.relational import top_k
-from tidewater.session import read_table
+from tidewater.session import read_table, scratch_path
 
 
-def access_log_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every access line with its nine fields, request parts and request time."""
+def access_log_parse(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None
+                     ) -> DataFrame:
+    """Every access line with its nine fields, request parts and request time. Lines that do not
+    parse are also written to ``quarantine_dir``, by default a new shared folder."""
     lines = read_table(spark, base_dir, "access_lines")
-    return weblogs.parsed_log(lines).select(
+    parsed = weblogs.parsed_log(lines).select(
         "source", "line", "parsed", *weblogs.FIELDS, "method", "uri", "protocol", "request_ts")
+    write_parse_quarantine(parsed, quarantine_dir or scratch_path(spark, "access-quarantine"))
+    return parsed
 
 
 def write_parse_quarantine(parsed: DataFrame, path: str) -> None:
