@@ -17,11 +17,9 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.shingles import shingle_sets
@@ -37,6 +35,7 @@ _SHIFTS = _RANDOM.integers(0, 2**64, BANDS * BAND_ROWS, dtype=np.uint64)
 SIGNATURE_SLACK = 0.16
 #: Members of a bucket that are compared in one cell, about; larger buckets have several cells.
 CELL_ROWS = 1024
+_MARKS, _SETS = pa.list_(pa.int16()), pa.list_(pa.int64())
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -73,33 +72,23 @@ def _describe(size: int):
 
 
 def _contents(size: int):
-    """(doc_id, text) -> (doc_id, signature, shingles) with arrays as bytes; of each
-    minimum the lowest byte is kept."""
+    """(doc_id, text) -> (doc_id, signature, shingles); of each minimum the lowest byte
+    is kept."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks, sets = [], []
             for shingles in shingle_sets(batch.column(1), size):
-                marks.append(signature(shingles).astype(np.uint8).tobytes())
-                sets.append(shingles.tobytes())
-            yield pa.record_batch([batch.column(0), pa.array(marks, pa.binary()),
-                                   pa.array(sets, pa.binary())],
+                marks.append((signature(shingles) & 0xFF).astype(np.int16))
+                sets.append(shingles.view(np.int64))
+            yield pa.record_batch([batch.column(0), pa.array(marks, _MARKS), pa.array(sets, _SETS)],
                                   ["doc_id", "signature", "shingles"])
     return run
 
 
-@F.pandas_udf(DoubleType())
-def signature_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
+def signature_similarity(a: str, b: str) -> Column:
     """Share of equal minima."""
-    return pd.Series([float(np.mean(np.frombuffer(x, np.uint8) == np.frombuffer(y, np.uint8)))
-                      for x, y in zip(a, b, strict=True)], dtype="float64")
-
-
-@F.pandas_udf(LongType())
-def shared_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Size of the intersection of two sets of 64-bit hashes."""
-    return pd.Series([len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64),
-                                         assume_unique=True))
-                      for x, y in zip(a, b, strict=True)], dtype="int64")
+    equal = F.zip_with(a, b, lambda x, y: (x == y).cast("int"))
+    return F.aggregate(equal, F.lit(0), lambda n, x: n + x) / (BANDS * BAND_ROWS)
 
 
 def _confirmed(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
@@ -113,10 +102,10 @@ def _confirmed(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame
         with_both(pairs, "signature")
         .where(signature_similarity("signature_a", "signature_b")
                >= percent / 100 - SIGNATURE_SLACK).select("a", "b"), "similar-signatures")
-    both = (F.octet_length("shingles_a") + F.octet_length("shingles_b")) / 8
+    both = F.size("shingles_a") + F.size("shingles_b")
     return (with_both(likely, "shingles")
-            .select("a", "b", both.cast("long").alias("both"),
-                    shared_shingles("shingles_a", "shingles_b").alias("shared"))
+            .select("a", "b", both.alias("both"),
+                    F.size(F.array_intersect("shingles_a", "shingles_b")).alias("shared"))
             .where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared")))
             .select("a", "b"))
 
@@ -140,9 +129,8 @@ def _compare_cell(percent: int):
         table = pa.Table.from_batches(batches)
         rows = {c: table[c].to_numpy() for c in ("doc_id", "component", "main", "block", "n_shingles")}
         first, second, band = (table[c][0].as_py() for c in ("first", "second", "band"))
-        marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(
-            table.num_rows, -1)
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        marks = table["signature"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        sets = [x.values.to_numpy() for x in table["shingles"]]
         found = []
         for i in np.flatnonzero(rows["component"] != rows["main"]):
             # Each pair once: with the main component, or from the smaller of two others; and in
@@ -217,7 +205,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     contents = save_table(
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-        .mapInArrow(_contents(shingle_words), "doc_id long, signature binary, shingles binary"),
+        .mapInArrow(_contents(shingle_words), "doc_id long, signature array<short>, shingles array<long>"),
         "candidate-sets")
     alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     links = save_table(_confirmed(_first_pairs(members, alike), contents, percent), "links")
