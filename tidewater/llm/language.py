@@ -19,7 +19,9 @@ DIMENSIONS = 256
 #: Documents used to fit the prototypes, chosen by a hash of their id.
 FIT_ROWS = 20_000
 #: Characters profiled together; bounds the working memory, but for a single longer text.
-SLICE_CHARS = 1 << 19
+SLICE_CHARS = 1 << 18
+#: Trigram counts held at once, over all texts of a slice.
+COUNT_CELLS = 1 << 22
 UNDETERMINED = "und"
 
 
@@ -84,10 +86,17 @@ class Profiler:
         codes = letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:]
         whole = np.append(True, owner[:-2] == owner[2:]) | (letters[:-2] == 0)
         codes, owner = codes[whole], owner[1:][whole]
+        if not len(codes):
+            return
         trigrams, column = np.unique(codes, return_inverse=True)
-        counts = np.bincount(owner * len(trigrams) + column,
-                             minlength=len(texts) * len(trigrams)).reshape(len(texts), -1)
-        out[:] = counts.astype(np.float32) @ np.stack([self._trigram(int(t)) for t in trigrams])
+        vectors = np.stack([self._trigram(int(t)) for t in trigrams])
+        step = max(1, COUNT_CELLS // len(trigrams))
+        for i in range(0, len(texts), step):
+            rows = min(step, len(texts) - i)
+            a, b = np.searchsorted(owner, [i, i + rows])
+            counts = np.bincount((owner[a:b] - i) * len(trigrams) + column[a:b],
+                                 minlength=rows * len(trigrams)).reshape(rows, -1)
+            out[i:i + rows] = counts.astype(np.float32) @ vectors
         out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
