@@ -154,6 +154,7 @@ def test_stream_union_and_batch_log(spark, scratch):
                                  os.path.join(scratch, "ck"))
     log = spark.read.jdbc(url, "batch_log").collect()
     assert [(r["BATCH_ID"] if "BATCH_ID" in r else r["batch_id"], r[1]) for r in log] == [(0, 1)]
+    assert log[0][2] is not None  # when the batch was logged
 
 
 def test_linear_regression_and_pandas_udf(spark):
