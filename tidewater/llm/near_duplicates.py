@@ -48,6 +48,13 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
+def band_keys(minima: np.ndarray) -> list[int]:
+    """One hash for each band of a signature; it names the band's bucket."""
+    return [int.from_bytes(hashlib.blake2b(bytes([b]) + row.tobytes(), digest_size=8).digest(),
+                           "little", signed=True)
+            for b, row in enumerate(minima.reshape(BANDS, BAND_ROWS))]
+
+
 def _describe(size: int):
     """(doc_id, text) -> (doc_id, n_shingles, set_key, bands); the last two null when empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,10 +67,7 @@ def _describe(size: int):
                     bands.append(None)
                     continue
                 keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                rows = signature(shingles).reshape(BANDS, BAND_ROWS)
-                bands.append([int.from_bytes(hashlib.blake2b(
-                    bytes([b]) + row.tobytes(), digest_size=8).digest(), "little", signed=True)
-                    for b, row in enumerate(rows)])
+                bands.append(band_keys(signature(shingles)))
             yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()),
                                    pa.array(keys, pa.binary()),
                                    pa.array(bands, pa.list_(pa.int64()))],
@@ -72,16 +76,19 @@ def _describe(size: int):
 
 
 def _contents(size: int):
-    """(doc_id, text) -> (doc_id, signature, shingles); of each minimum the lowest byte
+    """(doc_id, text) -> (doc_id, signature, bands, shingles); of each minimum the lowest byte
     is kept."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks, sets = [], []
+            marks, bands, sets = [], [], []
             for shingles in shingle_sets(batch.column(1), size):
-                marks.append((signature(shingles) & 0xFF).astype(np.int16))
+                minima = signature(shingles)
+                marks.append((minima & 0xFF).astype(np.int16))
+                bands.append(band_keys(minima))
                 sets.append(shingles.view(np.int64))
-            yield pa.record_batch([batch.column(0), pa.array(marks, _MARKS), pa.array(sets, _SETS)],
-                                  ["doc_id", "signature", "shingles"])
+            yield pa.record_batch([batch.column(0), pa.array(marks, _MARKS), pa.array(bands, _SETS),
+                                   pa.array(sets, _SETS)],
+                                  ["doc_id", "signature", "bands", "shingles"])
     return run
 
 
@@ -130,6 +137,7 @@ def _compare_cell(percent: int):
         rows = {c: table[c].to_numpy() for c in ("doc_id", "component", "main", "block", "n_shingles")}
         first, second, band = (table[c][0].as_py() for c in ("first", "second", "band"))
         marks = table["signature"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
         sets = [x.values.to_numpy() for x in table["shingles"]]
         found = []
         for i in np.flatnonzero(rows["component"] != rows["main"]):
@@ -142,10 +150,8 @@ def _compare_cell(percent: int):
             if first != second:
                 wanted &= rows["block"] != rows["block"][i]
             others = np.flatnonzero(wanted)
-            equal = marks[others] == marks[i]
-            likely = equal.mean(axis=1) >= least
-            shared = equal[likely].reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
-            for j in others[likely][shared == band]:
+            likely = others[(marks[others] == marks[i]).mean(axis=1) >= least]
+            for j in likely[(bands[likely] == bands[i]).argmax(axis=1) == band]:
                 common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
                     found.append({"a": rows["doc_id"][i], "b": rows["doc_id"][j]})
@@ -205,7 +211,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     contents = save_table(
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-        .mapInArrow(_contents(shingle_words), "doc_id long, signature array<short>, shingles array<long>"),
+        .mapInArrow(_contents(shingle_words), "doc_id long, signature array<short>, bands array<long>, "
+                    "shingles array<long>"),
         "candidate-sets")
     alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     links = save_table(_confirmed(_first_pairs(members, alike), contents, percent), "links")
