@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.page_text import extract_text
+from tidewater.llm.page_text import extract_text, main_text
 from tidewater.llm.vector_search import integer_vectors, top_k
 
 
@@ -29,6 +29,20 @@ def test_only_the_article_remains(spark):
     assert extract_text(table.where("false")).count() == 0
 
 
+def test_wrappers_with_marked_names_keep_their_article():
+    """Made-up pages, alone and with a search form, a notice and long comments below."""
+    text = "<h1>Head</h1><p>A long enough text of the page itself</p>"
+    want = "Head\nA long enough text of the page itself"
+    for page in (f"<div class='layout with-sidebar'><article>{text}</article></div>",
+                 f"<article class='post no-comments'>{text}</article>",
+                 f"<main class='has-banner'>{text}</main>",
+                 f"<div class='layout sidebar'><main>{text}</main></div>",
+                 f"<form id=aspnetForm><nav>menu</nav><div>{text}</div></form>"):
+        for rest in ("", "<form>Search</form><div class='cookie'>We use biscuits</div>"
+                         "<div id=comments><article>" + "first! " * 30 + "</article></div>"):
+            assert main_text(f"<body>{page}{rest}</body>", None, frozenset()) == want
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 12)).round(1)  # rounding makes ties

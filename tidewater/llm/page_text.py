@@ -24,16 +24,18 @@ from pyspark.sql import functions as F
 
 #: Text that stands on every page of a host is part of its frame from this many pages on.
 FRAME_PAGES = 3
-#: Elements without text of the page, whatever they hold.
+#: Elements without text of the page, whatever they hold. Forms have none either, unless the
+#: page is in one.
 SKIPPED = frozenset(
-    "head nav menu footer aside form script style noscript template iframe svg button select "
+    "head nav menu footer aside script style noscript template iframe svg button select "
     "textarea dialog".split())
-#: Words in a class, id or role that mark menus, headers, footers, sidebars, notices, adverts
-#: and reader comments.
+#: Classes, ids and roles, as whole names, that mark menus, headers, footers, sidebars, notices,
+#: adverts and reader comments.
 SKIPPED_NAMES = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs masthead footer sidebar notice notices "
     "cookie cookies consent banner alert ad ads advert adverts advertisement advertising sponsor "
     "sponsored promo promotion comment comments respond".split())
+COMMENT_NAMES = frozenset(("comment", "comments", "respond"))
 ARTICLES = frozenset(("article", "main"))
 #: Elements that stay within a line of text; all others begin and end a block.
 INLINE = frozenset(
@@ -60,18 +62,34 @@ class Page:
     containers: Counter = field(default_factory=Counter)
 
 
+@dataclass
+class Marked:
+    """A form, or an element whose name marks it as no text of the page. It is a wrapper of the
+    page itself when it holds most of its text and, unless it is a form, a heading or article."""
+
+    form: bool
+    comments: bool
+    holds_article: bool = False
+    size: int = 0
+
+    def wraps_page(self, size: int) -> bool:
+        return 2 * self.size > size and not self.comments and (self.form or self.holds_article)
+
+
 def read_page(source: str) -> Page:
     """Containers and visible text blocks of a page; unclosed and stray tags are tolerated."""
     page, pieces, at = Page(), [], 0
-    # An open element: tag, path, whether its text is skipped, whether it is in an article.
-    open_elements = [("", "", False, False)]
+    # An open element: tag, path, whether its text is skipped, whether it is in an article, and
+    # the marked elements that it is in.
+    open_elements: list[tuple[str, str, bool, bool, tuple[Marked, ...]]] = [("", "", False, False, ())]
+    blocks = []
 
     def flush() -> None:
-        _, path, skipped, article = open_elements[-1]
+        _, path, skipped, article, marked = open_elements[-1]
         if pieces and not skipped:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                page.blocks.append((path, article, text))
+                blocks.append((path, article, text, marked))
         pieces.clear()
 
     def close(tag: str) -> None:
@@ -101,18 +119,32 @@ def read_page(source: str) -> Page:
             close(tag)
         elif open_elements[-1][0] == "p":
             close("p")
-        names = sorted(set(re.findall("[a-z0-9]+", " ".join(
-            "".join(n) for n in _NAMES.findall(m["rest"])).lower()))) if "=" in m["rest"] else []
-        _, path, skipped, article = open_elements[-1]
+        given = " ".join("".join(n) for n in _NAMES.findall(m["rest"])).lower() if (
+            "=" in m["rest"]) else ""
+        names, whole = sorted(set(re.findall("[a-z0-9]+", given))), set(given.split())
+        _, path, skipped, article, marked = open_elements[-1]
         path = f"{path}/{'.'.join([tag, *names])}"
         page.containers[path] += 1
         if tag not in VOID:
-            header = not article and (tag == "header" or "header" in names)
-            skipped = (skipped or header or tag in SKIPPED or not SKIPPED_NAMES.isdisjoint(names)
-                       and tag not in ("html", "body"))
-            open_elements.append((tag, path, skipped, article or tag in ARTICLES))
+            skipped = skipped or tag in SKIPPED or tag == "header" and not article
+            by_name = tag not in ("html", "body") and (
+                not SKIPPED_NAMES.isdisjoint(whole) or "header" in whole and not article)
+            if tag == "form" or by_name:
+                marked = (*marked, Marked(not by_name, not COMMENT_NAMES.isdisjoint(whole)))
+            if tag in ARTICLES or tag == "h1":
+                for x in marked:
+                    x.holds_article = True
+            open_elements.append((tag, path, skipped, article or tag in ARTICLES, marked))
     pieces.append(source[at:])
     flush()
+    size = 0  # without the readers' comments, which may be longer than the article
+    for _, _, text, marked in blocks:
+        if not any(x.comments for x in marked):
+            size += len(text)
+            for x in marked:
+                x.size += len(text)
+    page.blocks = [(path, article, text) for path, article, text, marked in blocks
+                   if all(x.wraps_page(size) for x in marked)]
     return page
 
 
