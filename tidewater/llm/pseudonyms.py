@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 10
+#: No country code begins with another one, so it is found without a separator as well.
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})")
 _DAY_ONE, _DAYS = date(1900, 1, 1), 73_049  # 1900-01-01 to 2099-12-31
 
 
@@ -80,12 +82,18 @@ def _card(p: Permutation, m: re.Match, invert: bool) -> str | None:
 
 
 def _phone(p: Permutation, m: re.Match, invert: bool) -> str | None:
-    digits = _digits(m["national"])
-    if not 8 <= len(_digits(m[0])) <= 15 or len(digits) < 7:
+    """The country code stays."""
+    code = _COUNTRY.match(m[0])
+    if code is None and m[0][0] == "+":
         return None
+    country = code and code[0]
+    national = m[0][len(country or ""):]
+    digits = _digits(national)
     n = len(digits)
-    moved = str(p.apply(int(digits), 10 ** n, f"phone{m['country']}/{n}", invert)).zfill(n)
-    return (m["country"] or "") + _fill(m["national"], moved)
+    if not 8 <= len(_digits(m[0])) <= 15:
+        return None
+    moved = str(p.apply(int(digits), 10 ** n, f"phone{country}/{n}", invert)).zfill(n)
+    return (country or "") + _fill(national, moved)
 
 
 def _address(p: Permutation, m: re.Match, invert: bool) -> str | None:
@@ -107,18 +115,27 @@ def _social(p: Permutation, m: re.Match, invert: bool) -> str | None:
 
 
 def _date(p: Permutation, m: re.Match, invert: bool) -> str | None:
-    """Year first with hyphens, day first with dots, or month first with slashes."""
+    """Year first with hyphens, day first with dots, or month first with slashes; with slashes
+    also day first where the first number is no month. Such a date gets a day above 12 again."""
     a, b, c = map(int, re.split("[-./]", m[0]))
     mark = m[0][4] if m[0][4] == "-" else m[0][2]
     year, month, day = {"-": (a, b, c), ".": (c, b, a), "/": (c, a, b)}[mark]
+    day_first = mark == "/" and month > 12
+    if day_first:
+        month, day = day, month
     try:
         at = (date(year, month, day) - _DAY_ONE).days
     except ValueError:
         return None
     if not 0 <= at < _DAYS:
         return None
-    moved = _DAY_ONE + timedelta(p.apply(at, _DAYS, "date", invert))
-    return moved.strftime({"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}[mark])
+    while True:
+        at = p.apply(at, _DAYS, "date", invert)
+        moved = _DAY_ONE + timedelta(at)
+        if not day_first or moved.day > 12:
+            break
+    return moved.strftime("%d/%m/%Y" if day_first else
+                          {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}[mark])
 
 
 def _mailbox(p: Permutation, m: re.Match, invert: bool) -> str | None:
@@ -153,14 +170,15 @@ class Format:
 FORMATS = (
     Format("mailbox", r"(?P<local>[A-Za-z0-9][A-Za-z0-9._%+-]{0,63})"
                       r"(?P<domain>@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})", _mailbox),
+    # Before other numbers, whose patterns could match a part of it.
+    Format("phone", r"(?<![\w+])\+[1-9](?:[ ./()-]{0,2}\d){7,14}(?!\w|[.-]\d)", _phone),
     Format("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _address),
     Format("date", r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})"
                    r"(?![\w/-]|\.\d)", _date),
     Format("social", r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", _social),
-    Format("card", r"(?<![\w-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7})"
-                   r"(?![\w-])", _card),
-    Format("phone", r"(?<![\w+-])(?P<country>\+\d{1,3})?(?P<national>[ .-]?(?:\(\d{2,4}\)|\d{2,4})"
-                    r"[ .-]?\d{3}[ .-]\d{4})(?![\w-])", _phone),
+    Format("card", r"(?<![\w-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}"
+                   r"|\d{4}(?P<mark>[ -])\d{6}(?P=mark)\d{4,5})(?![\w-])", _card),
+    Format("phone", r"(?<![\w+-])(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]\d{4}(?![\w-])", _phone),
 )
 _PATTERNS = [(f, re.compile(f.pattern, re.ASCII)) for f in FORMATS]
 
