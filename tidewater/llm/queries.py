@@ -22,6 +22,7 @@ from tidewater.llm import (
     quality,
     secrets,
     token_files,
+    toxicity,
     vector_search,
 )
 from tidewater.session import read_table
@@ -132,3 +133,14 @@ def document_byte_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return byte_pair.decode_documents(encoded, path).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that a document is toxic, by its nearest labelled examples: ``doc_id,
+    held_out, score, predicted`` (1 from a score of 0.7)."""
+    documents, labels = (read_table(spark, base_dir, t) for t in ("documents", "labels"))
+    held = _held_out(3, 1)
+    model = toxicity.fit_toxicity(documents.where(~held), labels.where(~held), documents)
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held.alias("held_out"), "score",
+        (F.col("score") >= toxicity.ACCEPT_SCORE).cast("int").alias("predicted"))
