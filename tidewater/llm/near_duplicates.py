@@ -35,6 +35,8 @@ _SHIFTS = _RANDOM.integers(0, 2**64, BANDS * BAND_ROWS, dtype=np.uint64)
 SIGNATURE_SLACK = 0.16
 #: Members of a bucket that are compared in one cell, about; larger buckets have several cells.
 CELL_ROWS = 1024
+#: Documents whose contents are handed on together; bounds the memory of both sides.
+HANDED_ON = 256
 _MARKS, _SETS = pa.list_(pa.int16()), pa.list_(pa.int64())
 
 
@@ -79,7 +81,8 @@ def _contents(size: int):
     """(doc_id, text) -> (doc_id, signature, bands, shingles); of each minimum the lowest byte
     is kept."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, HANDED_ON) for whole in batches
+                      for i in range(0, whole.num_rows, HANDED_ON)):
             marks, bands, sets = [], [], []
             for shingles in shingle_sets(batch.column(1), size):
                 minima = signature(shingles)
@@ -129,59 +132,75 @@ def _first_pairs(members: DataFrame, alike: Column) -> DataFrame:
 
 
 def _compare_cell(percent: int):
-    """Members of a bucket in two blocks -> links between different components."""
+    """Links between a cell's seekers and its members of other components."""
     least = percent / 100 - SIGNATURE_SLACK
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
-        rows = {c: table[c].to_numpy() for c in ("doc_id", "component", "main", "block", "n_shingles")}
-        first, second, band = (table[c][0].as_py() for c in ("first", "second", "band"))
+        ids, component, main, n = (table[c].to_numpy() for c in
+                                   ("doc_id", "component", "main", "n_shingles"))
+        seeks, met = (table[c].to_numpy() for c in ("seeks", "met"))
+        band = table["band"][0].as_py()
         marks = table["signature"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
         bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
-        sets = [x.values.to_numpy() for x in table["shingles"]]
+        sets = table["shingles"]
         found = []
-        for i in np.flatnonzero(rows["component"] != rows["main"]):
+        for i in np.flatnonzero(seeks):
             # Each pair once: with the main component, or from the smaller of two others; and in
             # the first band only that it shares.
-            n = rows["n_shingles"]
-            wanted = (rows["component"] != rows["component"][i]) & (
-                (rows["component"] == rows["main"]) | (rows["doc_id"] > rows["doc_id"][i])) & (
-                100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
-            if first != second:
-                wanted &= rows["block"] != rows["block"][i]
-            others = np.flatnonzero(wanted)
+            others = np.flatnonzero(
+                met & (component != component[i]) & ((component == main) | (ids > ids[i]))
+                & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i])))
             likely = others[(marks[others] == marks[i]).mean(axis=1) >= least]
             for j in likely[(bands[likely] == bands[i]).argmax(axis=1) == band]:
-                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
-                    found.append({"a": rows["doc_id"][i], "b": rows["doc_id"][j]})
+                common = len(np.intersect1d(sets[int(i)].values.to_numpy(),
+                                            sets[int(j)].values.to_numpy(), assume_unique=True))
+                if 100 * common >= percent * (n[i] + n[j] - common):
+                    found.append({"a": ids[i], "b": ids[j]})
         yield pa.RecordBatch.from_pylist(found, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
     return run
 
 
-def _other_links(members: DataFrame, components: DataFrame, contents: DataFrame, percent: int
-                 ) -> DataFrame:
-    """Links of a bucket's members between different components."""
+def _cells(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of every bucket with several components, dealt to cells of bounded size.
+
+    Only members outside the bucket's largest component seek links. Cells pair a block of seekers
+    with a block of all members, so the main component's rows are sent once for each block of
+    seekers, however large it is.
+    """
     placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "band", "doc_id", "n_shingles",
         F.coalesce("component", "doc_id").alias("component"))
     placed = save_table(placed, "bucket-members")
     sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("components"),
-                                         F.sum("n").alias("n"),
+    n, largest = F.col("n"), F.col("largest.n")
+    mixed = (sizes.groupBy("bucket").agg(F.sum("n").alias("n"),
                                          F.max(F.struct("n", "component")).alias("largest"))
-             .where(F.col("components") > 1)
+             .where(n > largest)
              .select("bucket", F.col("largest.component").alias("main"),
-                     F.ceil(F.col("n") / CELL_ROWS).cast("int").alias("blocks")))
-    # A row goes to every cell of its block with another one, or with itself.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = (placed.join(mixed, "bucket")
-             .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-             .withColumn("other", other)
-             .withColumn("first", F.least("block", "other"))
-             .withColumn("second", F.greatest("block", "other")).drop("other", "blocks"))
-    return (cells.join(contents, "doc_id").groupBy("bucket", "first", "second")
-            .applyInArrow(_compare_cell(percent), "a long, b long"))
+                     F.ceil(n / CELL_ROWS).cast("int").alias("member_blocks"),
+                     F.ceil((n - largest) / CELL_ROWS).cast("int").alias("seeker_blocks")))
+    outside = F.col("component") != F.col("main")
+
+    def block(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+
+    def every(blocks: str) -> Column:
+        return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+    def cell(first: Column, second: Column) -> Column:
+        return F.struct(first.alias("first"), second.alias("second"))
+
+    as_member = F.transform(every("seeker_blocks"), lambda b: cell(b, F.col("own_second")))
+    as_seeker = F.transform(every("member_blocks"), lambda b: cell(F.col("own_first"), b))
+    return (placed.join(mixed, "bucket")
+            .withColumn("own_first", block("seeker_blocks"))
+            .withColumn("own_second", block("member_blocks"))
+            .withColumn("cell", F.explode(F.when(outside, F.array_union(as_member, as_seeker))
+                                          .otherwise(as_member)))
+            .select("bucket", "cell.first", "cell.second", "band", "main", "doc_id", "component",
+                    "n_shingles", (outside & (F.col("cell.first") == F.col("own_first"))).alias("seeks"),
+                    (F.col("cell.second") == F.col("own_second")).alias("met")))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -217,7 +236,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     links = save_table(_confirmed(_first_pairs(members, alike), contents, percent), "links")
     components = save_table(connected_components(links), "components")
-    more = save_table(_other_links(members, components, contents, percent), "links")
+    more = save_table(_cells(members, components).join(contents, "doc_id")
+                      .groupBy("bucket", "first", "second")
+                      .applyInArrow(_compare_cell(percent), "a long, b long"), "links")
     links = links.union(more)
     components = connected_components(links)
 
@@ -234,11 +255,16 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
                          ) -> DataFrame:
     """``documents`` with one of each group of near duplicates, the one with the smallest id.
 
-    Columns are kept. Rows that repeat both id and text count as one document; rows without an
-    id all stay.
+    Columns are kept. Rows that repeat both id and text count as one document. Rows without an id
+    all stay, and so do those that share an id but differ in text, since their ids do not tell
+    which of them a group has.
     """
     found = near_duplicates(documents, shingle_words, percent)
-    dropped = save_table(found.where(~F.col("kept")).select("doc_id").distinct(), "duplicates")
+    texts = documents.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("least"),
+                                            F.max(F.xxhash64("text")).alias("most"))
+    dropped = save_table(
+        found.where(~F.col("kept")).select("doc_id").distinct()
+        .join(texts.where(F.col("least") == F.col("most")), "doc_id", "left_semi"), "duplicates")
     named = documents.where(F.col("doc_id").isNotNull())
     left = named.join(dropped, "doc_id", "left_anti").select(*documents.columns)
     return left.dropDuplicates(["doc_id", "text"]).unionByName(
