@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,10 @@ from tidewater.llm.storage import save_table
 
 #: Codes of each half's codebook, and steps of its k-means.
 CODES, STEPS = 12, 8
-#: Vectors of a block of candidates and of a block of anchors.
-CANDIDATE_ROWS, ANCHOR_ROWS = 8192, 4096
+#: Numbers in a block of candidates and in a block of anchors, at most but for chance.
+CANDIDATE_VALUES, ANCHOR_VALUES = 1 << 21, 1 << 19
+#: Cells are scored together until they hold so many vectors.
+SCORED_ROWS = 2048
 _POSITIVES = "anchor_id long, positive_id long, positive_score long"
 _NEGATIVES = f"{_POSITIVES}, negative_id long, negative_score long"
 
@@ -71,7 +74,7 @@ class MultiIndex:
         codes = [codebook(half) for half in (vectors[:, :cut], vectors[:, cut:])]
         order = np.lexsort((rows["vec_id"], codes[1], codes[0]))
         self.ids, self.labels = (rows[c].to_numpy()[order] for c in ("vec_id", "label"))
-        self.vectors, self.cut = vectors[order], cut
+        self.vectors, self.places, self.cut = vectors[order], np.arange(len(order)), cut
         self.halves = []
         for half, code in zip((vectors[:, :cut], vectors[:, cut:]), codes, strict=True):
             centroids = np.stack([half[code == c].mean(axis=0) if (code == c).any()
@@ -80,7 +83,7 @@ class MultiIndex:
             np.maximum.at(radii, code, np.linalg.norm(half - centroids[code], axis=1))
             self.halves.append((centroids, radii))
         cells = codes[0][order] * CODES + codes[1][order]
-        self.starts = np.searchsorted(cells, np.arange(CODES * CODES + 1))
+        self.starts = np.searchsorted(cells, np.arange(CODES * CODES + 1)).tolist()
 
     def cells(self, anchor: np.ndarray) -> Iterator[tuple[float, float, slice]]:
         """``(highest, lowest, rows)`` of every filled cell: what its scores with ``anchor`` can
@@ -106,24 +109,45 @@ class MultiIndex:
                 yield -bound, low[0][i] + low[1][j], rows
 
 
-def _best(found: list[tuple[int, int]], count: int) -> list[tuple[int, int]]:
+    def scored(self, anchor: np.ndarray, fits: np.ndarray, floor: float = -np.inf,
+               ceiling: float = np.inf) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """``(highest, scores, ids)`` of the next cells' vectors among those that ``fits`` marks
+        and that score from ``floor`` to ``ceiling``, by falling score and rising id; no vector
+        from here on scores above ``highest``.
+        """
+        waiting, places, size, highest = [], [], 0, 0.0
+        for bound, lowest, rows in chain(self.cells(anchor), [(None, -np.inf, None)]):
+            if waiting and (bound is None or size >= SCORED_ROWS):
+                at, scores = np.concatenate(places), np.concatenate(waiting).astype(np.int64)
+                fit = fits[at] & (scores >= floor) & (scores <= ceiling)
+                at, scores = at[fit], scores[fit]
+                order = np.lexsort((self.ids[at], -scores))
+                yield highest, scores[order], self.ids[at][order]
+                waiting, places, size = [], [], 0
+            # Scores are whole numbers, so half a unit covers the bounds' rounding.
+            if bound is not None and lowest <= ceiling + 0.5:
+                highest = highest if waiting else bound + 0.5
+                waiting.append(self.vectors[rows] @ anchor)
+                places.append(self.places[rows])
+                size += rows.stop - rows.start
+
+
+def _best(found: list[tuple[int, int]], scores: np.ndarray, ids: np.ndarray, count: int
+          ) -> list[tuple[int, int]]:
     """The ``count`` first of (score, id) pairs, by falling score and rising id."""
-    return sorted(found, key=lambda f: (-f[0], f[1]))[:count]
+    more = zip(scores[:count].tolist(), ids[:count].tolist(), strict=True)
+    return sorted([*found, *more], key=lambda f: (-f[0], f[1]))[:count]
 
 
 def nearest_positives(index: MultiIndex, anchor_id: int, label: int, anchor: np.ndarray,
                       count: int) -> list[tuple[int, int]]:
     """The ``count`` highest ``(score, id)`` of other vectors with the anchor's label."""
     found: list[tuple[int, int]] = []
-    for highest, _, rows in index.cells(anchor):
-        # Scores are whole numbers, so half a unit covers the bounds' rounding.
-        if len(found) == count and highest < found[-1][0] - 0.5:
+    fits = (index.labels == label) & (index.ids != anchor_id)
+    for highest, scores, ids in index.scored(anchor, fits):
+        if len(found) == count and highest < found[-1][0]:
             break
-        fits = np.flatnonzero((index.labels[rows] == label) & (index.ids[rows] != anchor_id))
-        if len(fits):
-            scores = (index.vectors[rows][fits] @ anchor).astype(np.int64).tolist()
-            found = _best(found + list(zip(scores, index.ids[rows][fits].tolist(), strict=True)),
-                          count)
+        found = _best(found, scores, ids, count)
     return found
 
 
@@ -132,24 +156,22 @@ def window_negatives(index: MultiIndex, anchor_id: int, label: int, anchor: np.n
     """For each ``(lowest, highest)`` score window, its ``count`` first ``(score, id)`` of vectors
     with another label."""
     found: list[list[tuple[int, int]]] = [[] for _ in windows]
-    open_windows = [w for w, (low, high) in enumerate(windows) if low <= high]
-    for highest, lowest, rows in index.cells(anchor):
+    unsettled = [w for w, (low, high) in enumerate(windows) if low <= high]
+    fits = (index.labels != label) & (index.ids != anchor_id)
+    if not unsettled:
+        return found
+    floor, ceiling = min(windows[w][0] for w in unsettled), max(windows[w][1] for w in unsettled)
+    for highest, scores, ids in index.scored(anchor, fits, floor, ceiling):
         # A window is settled when it is full of better scores, or lies above all that is left.
-        open_windows = [w for w in open_windows if highest >= windows[w][0] - 0.5 and not (
-            len(found[w]) == count and highest < found[w][-1][0] - 0.5)]
-        if not open_windows:
+        unsettled = [w for w in unsettled if highest >= windows[w][0] and not (
+            len(found[w]) == count and highest < found[w][-1][0])]
+        if not unsettled:
             break
-        if lowest > max(windows[w][1] for w in open_windows) + 0.5:
-            continue
-        fits = np.flatnonzero((index.labels[rows] != label) & (index.ids[rows] != anchor_id))
-        scores = (index.vectors[rows][fits] @ anchor).astype(np.int64)
-        for w in open_windows:
+        for w in unsettled:
             low, high = windows[w]
-            within = np.flatnonzero((scores >= low) & (scores <= high))
-            if len(within):
-                ids = index.ids[rows][fits[within]].tolist()
-                found[w] = _best(found[w] + list(zip(scores[within].tolist(), ids, strict=True)),
-                                 count)
+            first, last = np.searchsorted(-scores, [-high, -low + 1])
+            if first < last:
+                found[w] = _best(found[w], scores[first:last], ids[first:last], count)
     return found
 
 
@@ -168,8 +190,9 @@ def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int =
     size = F.size("vector").alias("dimensions")
     vectors, anchors = (save_table(t.select("vec_id", "label", "vector", size), "labelled-vectors")
                         for t in (vectors, anchors))
-    blocks = [max(1, -(-2 * t.count() // most)) for t, most in
-              ((vectors, CANDIDATE_ROWS), (anchors, ANCHOR_ROWS))]
+    values = F.coalesce(F.sum("dimensions"), F.lit(0))
+    blocks = [max(1, -(-2 * t.agg(values).first()[0] // most)) for t, most in
+              ((vectors, CANDIDATE_VALUES), (anchors, ANCHOR_VALUES))]
 
     def block(n: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
