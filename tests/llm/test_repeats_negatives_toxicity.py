@@ -6,10 +6,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from tidewater.llm.hard_negatives import labelled_vectors, mine_hard_negatives
 from tidewater.llm.periodic_runs import collapse, find_runs, periodic_runs
-from tidewater.llm.toxicity import ExampleIndex, fit_toxicity, score_toxicity, text_terms
+from tidewater.llm.toxicity import (
+    ExampleIndex, fit_toxicity, known_terms, labelled_examples, score_toxicity, significant_terms,
+    text_terms,
+)
 
 
 def all_runs(words: list, min_length: int, min_exponent: int) -> list[tuple[int, int, int]]:
@@ -117,7 +121,7 @@ def test_terms_of_text():
     assert sorted(text_terms("Idiot, idiots; IDIOT a1b")) == sorted(
         [f"{s}{n}" for s in ("idi", "idio", "idiot") for n in ("", " 2")] + ["idiots"])
     assert text_terms(None) == text_terms("") == []
-    assert text_terms("idiot scum", {"idio"}) == ["idio"]
+    assert text_terms("idiot scum", frozenset(["idio"])) == ["idio"]
 
 
 def test_toxicity(spark):
@@ -128,13 +132,19 @@ def test_toxicity(spark):
     rows = list(enumerate(texts)) + [(900, None), (901, ""), (902, "grubble " * 30_000), (0, texts[0])]
     documents = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, score int")
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
-    model = fit_toxicity(documents.where("doc_id < 200").distinct(), labels, documents)
-    found = score_toxicity(documents, model).collect()
+
+    def scores(labels: DataFrame) -> list:
+        examples = labelled_examples(documents.distinct(), labels)
+        terms = significant_terms(examples)
+        found = known_terms(documents, terms)
+        return score_toxicity(found, fit_toxicity(examples, terms, found)).collect()
+
+    found = scores(labels)
     assert len(found) == len(rows)
     for r in found:
         toxic = r.doc_id == 902 or (r.doc_id < 400 and r.doc_id % 5 == 0)
         assert (r.score >= 0.7) == toxic and 0 <= r.score <= 1
         assert bool(r.evidence) == toxic and all(e.label == 1 for e in r.evidence)
     for some in (labels.limit(0), labels.where("toxic = 0"), labels.withColumn("toxic", labels.toxic * 0)):
-        scores = {r.score for r in score_toxicity(documents, fit_toxicity(documents, some)).collect()}
-        assert len(scores) == 1 and scores.pop() <= 0.5
+        equal = {r.score for r in scores(some)}
+        assert len(equal) == 1 and equal.pop() <= 0.5

@@ -25,6 +25,7 @@ from tidewater.llm import (
     toxicity,
     vector_search,
 )
+from tidewater.llm.storage import save_table
 from tidewater.session import read_table
 
 
@@ -140,7 +141,10 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out, score, predicted`` (1 from a score of 0.7)."""
     documents, labels = (read_table(spark, base_dir, t) for t in ("documents", "labels"))
     held = _held_out(3, 1)
-    model = toxicity.fit_toxicity(documents.where(~held), labels.where(~held), documents)
-    return toxicity.score_toxicity(documents, model).select(
+    examples = toxicity.labelled_examples(documents.where(~held), labels.where(~held))
+    terms = toxicity.significant_terms(examples)
+    found = save_table(toxicity.known_terms(documents.select("doc_id", "text"), terms), "known-terms")
+    model = toxicity.fit_toxicity(examples, terms, found)
+    return toxicity.score_toxicity(found, model).select(
         "doc_id", held.alias("held_out"), "score",
         (F.col("score") >= toxicity.ACCEPT_SCORE).cast("int").alias("predicted"))

@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.llm.storage import save_table
 
@@ -33,19 +35,26 @@ FIT_ROWS, FIT_TERMS = 8192, 2048
 #: Least chi-squared value of a term (one degree of freedom; p is about one in two million).
 SIGNIFICANT = 25.0
 NEIGHBOURS, BLOCK_ROWS = 15, 64
+#: Sets of terms whose answers a task remembers, for texts that are alike.
+REMEMBERED = 10_000
 #: Weight of the overall share of toxic examples among the votes.
 PRIOR_WEIGHT = 0.5
 _WORD = re.compile(r"[^\W\d_]+")
 _SHORTEST, _LONGEST = 3, 8
 
 
-def text_terms(text: str | None, stems: Collection[str] | None = None) -> list[str]:
+@lru_cache(maxsize=4)
+def _heads(stems: frozenset[str]) -> frozenset[str]:
+    return frozenset(s[:_SHORTEST] for s in stems)
+
+
+def text_terms(text: str | None, stems: frozenset[str] | None = None) -> list[str]:
     """Distinct terms of a text: word beginnings, and ``stem n`` for n = 2, 4, 8 ... occurrences.
 
     With ``stems``, only those beginnings are looked for.
     """
     counts: Counter = Counter()
-    heads = None if stems is None else {s[:_SHORTEST] for s in stems}
+    heads = None if stems is None else _heads(stems)
     for word, n in Counter(_WORD.findall((text or "").lower())).items():
         if heads is None or word[:_SHORTEST] in heads:
             for end in range(_SHORTEST, min(len(word), _LONGEST) + 1):
@@ -136,72 +145,73 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-(self.slope * vote + self.shift)))
 
 
-def _terms_of(rows: DataFrame, stems: Collection[str] | None = None) -> DataFrame:
-    """``rows`` (doc_id, label, text) with ``terms`` instead of the text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms = pa.array([text_terms(t.as_py(), stems) for t in batch.column(2)],
-                             pa.list_(pa.string()))
-            yield pa.record_batch([batch.column(0), batch.column(1), terms],
-                                  ["doc_id", "label", "terms"])
-    return rows.mapInArrow(run, "doc_id long, label int, terms array<string>")
-
+def known_terms(documents: DataFrame, terms: Collection[str] | None = None) -> DataFrame:
+    """``documents`` with ``terms`` instead of ``text``: those of ``terms`` that each text has.
 
-def _document_frequencies(documents: DataFrame, terms: list[str]) -> dict[str, int]:
-    """Number of documents with each of the terms, counted over all documents."""
-    known = {t: i for i, t in enumerate(terms)}
-    stems = frozenset(t.split(" ")[0] for t in terms)
+    Without ``terms``, a text's terms are all kept. Null and empty texts have none.
+    """
+    stems = None if terms is None else frozenset(t.split(" ")[0] for t in terms)
+    known = None if terms is None else frozenset(terms)
+    other = [c for c in documents.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(terms), np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                counts[[known[t] for t in text_terms(text.as_py(), stems) if t in known]] += 1
-        yield pa.record_batch([pa.array(np.arange(len(terms))), pa.array(counts)], ["term", "n"])
-
-    counted = (documents.select(F.col("text").cast("string")).mapInArrow(run, "term long, n long")
-               .groupBy("term").agg(F.sum("n").alias("n")))
-    return {terms[r["term"]]: r["n"] for r in counted.collect()}
+            found = [[t for t in text_terms(text.as_py(), stems) if known is None or t in known]
+                     for text in batch.column(len(other))]
+            yield pa.record_batch([*batch.columns[:-1], pa.array(found, pa.list_(pa.string()))],
+                                  [*other, "terms"])
 
+    rows = documents.select(*other, F.col("text").cast("string"))
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields[:-1], T.StructField(
+        "terms", T.ArrayType(T.StringType()))]))
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, corpus: DataFrame | None = None,
-                 fit_rows: int = FIT_ROWS, fit_terms: int = FIT_TERMS) -> ToxicityModel:
-    """Learn from ``labels`` (doc_id, toxic) of ``documents`` (doc_id, text).
 
-    Document frequencies come from the whole ``corpus`` (text), which is ``documents`` unless
-    given. At most ``fit_rows`` labelled documents and ``fit_terms`` terms are used. Without
-    labels of both kinds every text gets the same score: 0.5 without any, else near their class.
-    """
+def labelled_examples(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """``(doc_id, label, terms)`` of at most ``fit_rows`` of ``documents`` (doc_id, text) that
+    ``labels`` (doc_id, toxic) marks as 0 or 1."""
     chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
               .select("doc_id", F.col("toxic").cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
-    examples = save_table(_terms_of(documents.join(F.broadcast(chosen), "doc_id").select(
-        F.col("doc_id").cast("long"), "label", F.col("text").cast("string"))), "toxicity-examples")
-    total, toxic = examples.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    empty = ExampleIndex.build({}, [])
-    if not 0 < toxic < total:
-        return ToxicityModel(empty, 0.5, 0.0, 0.0 if not total else 6.0 if toxic else -6.0)
+    joined = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
+    return save_table(known_terms(joined), "toxicity-examples")
 
-    a, b = F.col("a").cast("double"), F.col("n").cast("double") - F.col("a")
+
+def significant_terms(examples: DataFrame, fit_terms: int = FIT_TERMS) -> list[str]:
+    """The terms most clearly more frequent in toxic examples, by the chi-squared statistic."""
+    total, toxic = examples.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
     clean = total - toxic
+    if not toxic or not clean:
+        return []
+    a, b = F.col("a").cast("double"), F.col("n").cast("double") - F.col("a")
     chi = total * F.pow(a * clean - b * toxic, 2) / ((a + b) * (total - a - b) * toxic * clean)
-    terms = [r["term"] for r in
-             examples.select("label", F.explode("terms").alias("term"))
-             .groupBy("term").agg(F.sum("label").alias("a"), F.count("label").alias("n"))
-             .where((F.col("n") < total) & (a * clean > b * toxic))
-             .withColumn("chi", chi).where(F.col("chi") >= SIGNIFICANT)
-             .orderBy(F.desc("chi"), "term").limit(fit_terms).collect()]
-    share = toxic / total
+    return [r["term"] for r in
+            examples.select("label", F.explode("terms").alias("term"))
+            .groupBy("term").agg(F.sum("label").alias("a"), F.count("label").alias("n"))
+            .where((F.col("n") < total) & (a * clean > b * toxic))
+            .withColumn("chi", chi).where(F.col("chi") >= SIGNIFICANT)
+            .orderBy(F.desc("chi"), "term").limit(fit_terms).collect()]
+
+
+def fit_toxicity(examples: DataFrame, terms: list[str], corpus: DataFrame) -> ToxicityModel:
+    """Index ``examples`` by ``terms``, whose document frequencies come from the whole ``corpus``
+    (as ``known_terms`` returns it), and fit the curve that turns votes into probabilities.
+
+    Without terms every text gets the same score: the share of toxic examples, near 0 or 1 where
+    all are alike, and 0.5 without any.
+    """
+    total, toxic = examples.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    share = toxic / total if total else 0.5
     if not terms:
-        return ToxicityModel(empty, share, 0.0, math.log(share / (1 - share)))
-    corpus = documents if corpus is None else corpus
+        likely = min(max(share, 0.0025), 0.9975)
+        return ToxicityModel(ExampleIndex.build({}, []), share, 0.0, math.log(likely / (1 - likely)))
     n = corpus.count()
-    idf = {t: math.log((1 + n) / (1 + f)) for t, f in _document_frequencies(corpus, terms).items()}
-    known = F.array(*[F.lit(t) for t in terms])
-    held = examples.select("doc_id", "label", F.array_intersect("terms", known).alias("terms"))
-    model = ToxicityModel(ExampleIndex.build(
-        idf, [(r["doc_id"], r["label"], r["terms"]) for r in
-              held.where(F.size("terms") > 0).collect()]), share, 1.0, 0.0)
+    counts = {r["term"]: r["count"] for r in
+              corpus.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
+    idf = {t: math.log((1 + n) / (1 + counts.get(t, 0))) for t in terms}
+    held = examples.select("doc_id", "label", F.array_intersect(
+        "terms", F.array(*[F.lit(t) for t in terms])).alias("terms"))
+    known = [(r["doc_id"], r["label"], r["terms"]) for r in held.where(F.size("terms") > 0).collect()]
+    model = ToxicityModel(ExampleIndex.build(idf, known), share, 1.0, 0.0)
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,27 +227,34 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, corpus: DataFrame | No
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``(doc_id, score, evidence)`` for every row of ``documents`` (doc_id, text).
+    """``(doc_id, score, evidence)`` for every row of ``documents`` (doc_id, terms), as
+    ``known_terms`` returns them.
 
     ``score`` is the probability that the text is toxic. ``evidence`` lists the nearest examples
     as ``(doc_id, similarity, label)``, the nearest first; it is empty for null and empty texts and
     for those without a known term, which get the score of a vote without neighbours. Repeated
     rows are scored alike; other columns are ignored.
     """
-    stems = frozenset(t.split(" ")[0] for t in model.index.terms)
     near_type = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()),
                                     ("label", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[tuple[str, ...], tuple[float, list[dict]]] = {}
         for batch in batches:
-            scores, evidence = [], []
-            for text in batch.column(1):
-                near = model.index.nearest(text_terms(text.as_py(), stems), NEIGHBOURS)
-                scores.append(model.probability(model.vote(near)))
-                evidence.append([{"doc_id": i, "similarity": s, "label": y} for s, i, y in near])
-            yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64()),
-                                   pa.array(evidence, near_type)], ["doc_id", "score", "evidence"])
-
-    return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            found = []
+            for terms in batch.column(1).to_pylist():
+                key = tuple(sorted(terms))
+                if key not in known:
+                    if len(known) >= REMEMBERED:
+                        known.clear()
+                    near = model.index.nearest(terms, NEIGHBOURS)
+                    known[key] = model.probability(model.vote(near)), [
+                        {"doc_id": i, "similarity": s, "label": y} for s, i, y in near]
+                found.append(known[key])
+            yield pa.record_batch([batch.column(0), pa.array([f[0] for f in found], pa.float64()),
+                                   pa.array([f[1] for f in found], near_type)],
+                                  ["doc_id", "score", "evidence"])
+
+    return (documents.select(F.col("doc_id").cast("long"), "terms")
             .mapInArrow(run, "doc_id long, score double, "
                              "evidence array<struct<doc_id: long, similarity: double, label: int>>"))
