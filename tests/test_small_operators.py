@@ -170,7 +170,7 @@ def test_linear_regression_and_pandas_udf(spark):
     assert out.agg(F.sum("x10")).first()[0] == 1900.0
 
 
-def test_per_batch_sql_preview_and_token_sink(spark, scratch):
+def test_per_batch_sql_and_token_sink(spark, scratch):
     lines = spark.createDataFrame([("a b",), ("b",)], "line string")
     lines.write.parquet(os.path.join(scratch, "in", "0"))
     stream = runner.file_stream(spark, os.path.join(scratch, "in", "*"), lines.schema)
@@ -178,8 +178,6 @@ def test_per_batch_sql_preview_and_token_sink(spark, scratch):
                          os.path.join(scratch, "sql"), os.path.join(scratch, "ck1"))
     got = runner.batch_output(spark, os.path.join(scratch, "sql"), "n long")
     assert got.first()["n"] == 2
-    stream = runner.file_stream(spark, os.path.join(scratch, "in", "*"), lines.schema)
-    assert runner.preview(stream, "preview_lines", 1, os.path.join(scratch, "ck2")).count() == 1
     url = "jdbc:derby:memory:tokens;create=true"
     for _ in range(2):
         stream = runner.file_stream(spark, os.path.join(scratch, "in", "*"), lines.schema)

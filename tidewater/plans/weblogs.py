@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import weblogs
 from tidewater.operators.relational import top_k
+from tidewater.operators.visits import visits
 from tidewater.session import read_table, scratch_path
 
 
@@ -47,6 +48,11 @@ def access_top_uris(spark: SparkSession, base_dir: str, k: int = 10) -> DataFram
     return ranked.select(F.col("rank").cast("int"), "uri", "hits")
 
 
+def access_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every visitor's visits, cut at pauses of more than 30 minutes."""
+    return visits(weblogs.parsed_log(read_table(spark, base_dir, "access_lines")))
+
+
 _PARSED_SQL = r"""
 WITH p AS (
   SELECT source, line,
@@ -93,3 +99,22 @@ SELECT row_number() OVER (ORDER BY hits DESC, uri)::INTEGER AS rank, uri, hits F
   SELECT rp[2] AS uri, count(*) AS hits FROM r WHERE parsed AND len(rp) >= 2 GROUP BY 1
   ORDER BY hits DESC, uri LIMIT 10)
 """
+
+ACCESS_VISITS_SQL = _PARSED_SQL + r"""
+, timed AS (
+  SELECT client_ip, user_agent, status, bytes, CASE WHEN len(rp) >= 2 THEN rp[2] END AS uri,
+    try_strptime(regexp_extract(date_time, '\[(.*?) .+\]', 1), '%d/%b/%Y:%H:%M:%S') AS ts
+  FROM r WHERE client_ip <> ''),
+cut AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM timed WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY client_ip, user_agent ORDER BY ts)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY client_ip, user_agent ORDER BY ts
+                              ROWS UNBOUNDED PRECEDING)::INTEGER AS visit FROM cut)
+SELECT client_ip, user_agent, visit, min(ts) AS start_ts, max(ts) AS end_ts,
+  count(*) AS requests, count(*) FILTER (WHERE status::INTEGER >= 400) AS errors,
+  sum(CASE WHEN regexp_full_match(bytes, '[0-9]+') THEN bytes::BIGINT ELSE 0 END)::BIGINT AS bytes,
+  first(uri ORDER BY ts, uri) FILTER (WHERE uri IS NOT NULL) AS entry_uri,
+  first(uri ORDER BY ts DESC, uri) FILTER (WHERE uri IS NOT NULL) AS exit_uri
+FROM numbered GROUP BY ALL
+"""
