@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tidewater.plans import classifiers, genomics
+from tidewater.session import read_table
 
 
 def test_choose_k_cost_falls(spark, sf001):
@@ -28,7 +29,14 @@ def test_classifier_comparison(spark, sf001):
 def test_binding_features(spark, sf001):
     table = genomics.binding_features(spark, sf001)
     assert len(table.columns) == 12
-    peaks = genomics.interval_overlap_flag(spark, sf001)
-    assert table.count() == peaks.count()
-    flags = {(r.peak_event, r.start): r.overlaps for r in peaks.collect()}
-    assert all(bool(r.bound) == flags[(r.peak_event, r.start)] for r in table.collect())
+    events = genomics.event_intervals(read_table(spark, sf001, "events")).collect()
+    bought: dict = {}
+    for e in events:
+        if e.event_type == "purchase":
+            bought.setdefault(e.key, []).append((e.start, e.end))
+    rows = table.collect()
+    assert len(rows) == sum(e.event_type == "view" for e in events)
+    for r in rows:
+        overlaps = any(r.end > start and r.start < end for start, end in bought.get(r.key, []))
+        assert r.bound == int(overlaps)
+    assert 0 < sum(r.bound for r in rows) < len(rows)

@@ -7,8 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import evaluation, features, models
-from tidewater.session import read_table, scratch_path
+from tidewater.operators import evaluation, features, graph, models
+from tidewater.session import cut_lineage, read_table, scratch_path
 
 COMPARISONS = ["cmp_first_1", "cmp_first_2", "cmp_last_1", "cmp_last_2", "cmp_sex",
                "cmp_birth_day", "cmp_birth_month", "cmp_birth_year", "cmp_postcode"]
@@ -40,10 +40,28 @@ def linkage_feature_separation(spark: SparkSession, base_dir: str) -> DataFrame:
          - F.avg(F.when(ok & ~F.col("is_match"), F.col("value")))).alias("delta"))
 
 
+def _rule_score():
+    return sum((_zero_missing(c) for c in RULE_FEATURES[1:]), _zero_missing(RULE_FEATURES[0]))
+
+
+def linkage_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The entity of every record: the smallest record it is linked with over any number of pairs
+    that score at least 4, and how many records the entity has."""
+    pairs = read_table(spark, base_dir, "linkage_pairs")
+    links = pairs.where((_rule_score() >= RULE_THRESHOLDS[0]) & (F.col("id_1") != F.col("id_2")))
+    found = graph.connected_components(links.select(F.col("id_1").alias("src"),
+                                                    F.col("id_2").alias("dst")))
+    records = pairs.select(F.col("id_1").alias("record_id")).union(pairs.select("id_2")).distinct()
+    entities = cut_lineage(
+        records.join(found.withColumnRenamed("vertex", "record_id"), "record_id", "left")
+        .select("record_id", F.coalesce("component", "record_id").alias("entity")))
+    sizes = entities.groupBy("entity").agg(F.count(F.lit(1)).alias("records"))
+    return entities.join(sizes, "entity").select("record_id", "entity", "records")
+
+
 def linkage_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = read_table(spark, base_dir, "linkage_pairs")
-    score = sum((_zero_missing(c) for c in RULE_FEATURES[1:]), _zero_missing(RULE_FEATURES[0]))
-    scored = pairs.select("is_match", score.alias("score"),
+    scored = pairs.select("is_match", _rule_score().alias("score"),
                           F.explode(F.array(*[F.lit(t) for t in RULE_THRESHOLDS]))
                           .alias("threshold"))
     return (scored.groupBy("threshold", "is_match",
