@@ -131,6 +131,21 @@ def smallest_stats(df: DataFrame, col: str, m: int, n: int, slack: float = 0.002
     return float(r["v"]), float((below_sum + r["t"]) / m)
 
 
+def tail_contributions(returns: DataFrame, daily: DataFrame, var: float) -> DataFrame:
+    """Per symbol of ``returns`` (symbol, day, ret): its mean return on the days whose portfolio
+    return in ``daily`` (day, ret) is at most ``var``, on all days, and its share of the tail's
+    sum over symbols (null if that is 0)."""
+    days = daily.select("day", (F.col("ret") <= var).alias("tail"))
+    means = returns.join(days, "day").groupBy("symbol").agg(
+        F.count(F.when(F.col("tail"), 1)).alias("tail_days"),
+        F.avg(F.when(F.col("tail"), F.col("ret"))).alias("tail_return"),
+        F.avg("ret").alias("mean_return"))
+    total = means.agg(F.sum("tail_return").alias("total"))
+    return means.crossJoin(F.broadcast(total)).select(
+        "symbol", "tail_days", "tail_return", "mean_return",
+        F.when(F.col("total") != 0, F.col("tail_return") / F.col("total")).alias("share"))
+
+
 def kupiec(n: int, failures: int, p: float) -> tuple[float, float]:
     """Kupiec proportion-of-failures likelihood ratio and its chi-squared(1) p-value, with
     ``0 ln 0`` taken as 0."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import risk, series
-from tidewater.session import read_table
+from tidewater.session import cut_lineage, read_table
 
 START = dt.date(2019, 1, 1)
 END = dt.date(2024, 1, 1)
@@ -101,6 +101,15 @@ def historical_var_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "p_value double")
 
 
+def portfolio_risk_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stock's mean return on the portfolio's worst days and its share of that loss."""
+    _, stocks = _returns(spark, base_dir)
+    daily = cut_lineage(portfolio_history(spark, base_dir))
+    n = daily.count()
+    var = risk.smallest_stats(daily, "ret", max(n // 20, 1), n)[0] if n else 0.0
+    return risk.tail_contributions(stocks, daily, var)
+
+
 def return_density(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.kernel_density(portfolio_history(spark, base_dir), "ret", 100).select(
         "i", "x", "density")
@@ -160,3 +169,19 @@ g AS (SELECT i::INTEGER AS i, lo + i * (hi - lo) / 100 AS x, 1.06 * sd * power(n
 SELECT g.i, g.x, avg(exp(-power((g.x - p.ret) / g.h, 2) / 2) / sqrt(2 * pi()) / g.h) AS density
 FROM g, p GROUP BY g.i, g.x
 """
+
+PORTFOLIO_RISK_CONTRIBUTIONS_SQL = _FILLED_SQL + """
+, r AS (SELECT symbol, kind, day,
+               close - lag(close, 9) OVER (PARTITION BY symbol ORDER BY day) AS ret FROM wk),
+s AS (SELECT * FROM r WHERE kind = 'stock' AND ret IS NOT NULL),
+d AS (SELECT day FROM s GROUP BY day
+      HAVING count(DISTINCT symbol) = (SELECT count(DISTINCT symbol) FROM s)),
+p AS MATERIALIZED (SELECT day, sum(ret) AS ret FROM s WHERE day IN (SELECT day FROM d)
+                   GROUP BY day),
+o AS (SELECT ret, row_number() OVER (ORDER BY ret) AS i, count(*) OVER () AS n FROM p),
+v AS (SELECT ret AS var FROM o WHERE i = greatest(n // 20, 1)),
+m AS (SELECT symbol, count(*) FILTER (p.ret <= var) AS tail_days,
+             avg(s.ret) FILTER (p.ret <= var) AS tail_return, avg(s.ret) AS mean_return
+      FROM s JOIN p USING (day), v GROUP BY symbol)
+SELECT *, tail_return / nullif(sum(tail_return) OVER (), 0) AS share FROM m
+"""

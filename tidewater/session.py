@@ -72,3 +72,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and restart its lineage there."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as a table in the shared checkpoint folder and read back.
+
+    For loops with many joins: unlike a checkpoint, the table carries over no constraints of the
+    old plan, whose number can multiply from round to round.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
