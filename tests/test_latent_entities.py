@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pytest
 
 from tests.oracle import duck_rows
+from tidewater.operators import topics
 from tidewater.plans import documents, linkage
 
 
@@ -73,3 +76,14 @@ def test_entities(spark, sf001):
     found = linkage.linkage_entities(spark, sf001).collect()
     assert sorted(map(tuple, found)) == sorted((i, e, len(m)) for e, m in members.items() for i in m)
     assert max(map(len, members.values())) > 1
+
+
+@pytest.mark.parametrize("job", [
+    documents.lsa_concept_terms,
+])
+def test_large_matrix_solver_gives_the_same_scores(spark, sf0001, monkeypatch, job):
+    solver, found = topics.lsa, []
+    for limit in (topics.GRAMIAN_LIMIT, 0):
+        monkeypatch.setattr(topics, "lsa", functools.partial(solver, gramian_limit=limit))
+        found.append(np.sort([r[-1] for r in job(spark, sf0001).collect()]))
+    assert np.allclose(*found, atol=1e-6)
