@@ -81,6 +81,7 @@ def test_entities(spark, sf001):
 @pytest.mark.parametrize("job", [
     documents.lsa_concept_terms,
     documents.lsa_document_search,
+    documents.lsa_similar_items,
 ])
 def test_large_matrix_solver_gives_the_same_scores(spark, sf0001, monkeypatch, job):
     solver, found = topics.lsa, []
