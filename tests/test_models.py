@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.oracle import assert_same, duck_rows
+from tidewater.operators import models
 from tidewater.plans import connections, linkage
 
 CASES = [
@@ -100,3 +101,11 @@ def test_connection_vectors_and_scaling(spark, sf001):
     scaled = np.array(sorted((tuple(r["features"]) for r in
                               connections.connection_standardized(spark, sf001).collect())))
     assert np.allclose(scaled, np.array(sorted(map(tuple, z))), atol=1e-8)
+
+
+def test_a_fit_gets_partitions_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(models, "SPREAD_ROWS", 100)
+    rows = models.spread(spark.range(0, 2000, 1, 4))
+    assert rows.rdd.getNumPartitions() == 20
+    assert rows.count() == rows.distinct().count() == 2000
+    assert models.spread(spark.range(0, 300, 1, 7)).rdd.getNumPartitions() == 7
