@@ -146,3 +146,9 @@ def test_vector_lines(spark, scratch):
     for bad in ("[1,x]", "(2,[2],[1])", "(3,[1,1],[1,2])", "(3,[1],[1,2])", "1,2", "(a,[1])"):
         with pytest.raises(Exception, match="no vector layout fits the line"):
             read(bad)
+
+
+def test_vector_lines_are_matched_once(spark, scratch):
+    spark.createDataFrame([("[1,2]",)], "value string").write.text(f"{scratch}/lines")
+    plan = features.read_vector_text(spark, f"{scratch}/lines")._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("RLIKE(") == len(features.VECTOR_LAYOUTS)

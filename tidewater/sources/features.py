@@ -107,17 +107,21 @@ def read_vector_text(spark: SparkSession, path: str) -> DataFrame:
                                                              groups.index(what) + 1))
             for name, (pattern, groups) in VECTOR_LAYOUTS.items() if what in groups])
 
-    def numbers(what: str, kind: str) -> Column:
-        text = group(what)
+    def numbers(text: str, kind: str) -> Column:
         return F.when(F.trim(text) == "", F.array().cast(f"array<{kind}>")).otherwise(
             F.transform(F.split(text, ",", -1), lambda v: F.trim(v).try_cast(kind)))
 
+    texts = [group(what).alias(f"{what}_text")
+             for what in ("label", "id", "size", "indices", "values")]
+    parsed = F.struct("line", "layout", "label_text", "id_text",
+                      F.col("size_text").try_cast("long").alias("size"),
+                      numbers("indices_text", "long").alias("indices"),
+                      numbers("values_text", "double").alias("values"))
+    # A filter moves below a projection and repeats its expressions, here hundreds of pattern
+    # matches a line, but it stays above a generator.
     read = (spark.read.text(path).select(line.alias("line")).where("line != ''")
-            .withColumn("layout", layout)
-            .select("line", "layout", group("label").alias("label_text"),
-                    group("id").alias("id_text"), group("size").try_cast("long").alias("size"),
-                    numbers("indices", "long").alias("indices"),
-                    numbers("values", "double").alias("values")))
+            .withColumn("layout", layout).select("line", "layout", *texts)
+            .select(F.inline(F.array(parsed))))
     label, ident = F.trim("label_text").try_cast("double"), F.trim("id_text").try_cast("long")
     indices = F.col("indices")
     placed = F.col("layout").endswith("sparse")
