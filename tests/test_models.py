@@ -109,3 +109,23 @@ def test_a_fit_gets_partitions_of_bounded_size(spark, monkeypatch):
     assert rows.rdd.getNumPartitions() == 20
     assert rows.count() == rows.distinct().count() == 2000
     assert models.spread(spark.range(0, 300, 1, 7)).rdd.getNumPartitions() == 7
+
+
+def test_kmeans_restarts_share_each_pass(spark, monkeypatch):
+    import numpy as np
+    from tidewater.operators import models
+    rng = np.random.default_rng(2)
+    middles = np.array([[0.0, 0, 0], [20, 0, 0], [0, 20, 0], [0, 0, 20]])
+    x = np.repeat(middles, 50, axis=0) + rng.random((200, 3))
+    rows = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)],
+                                 "id long, features array<double>").repartition(3).cache()
+    passes, one_pass = [], models.nearest_sums
+    monkeypatch.setattr(models, "nearest_sums",
+                        lambda df, sets: passes.append(len(sets)) or one_pass(df, sets))
+    centres = models.best_kmeans(rows, 4, 5, 1e-6)
+    want = x.reshape(4, 50, 3).mean(1)
+    assert np.allclose(centres[np.lexsort(centres.T)], want[np.lexsort(want.T)])
+    assert passes[:2] == [5, 5] and len(passes) < 15
+    for r in models.with_nearest_centre(rows, centres).collect():
+        far = np.linalg.norm(centres - x[r["id"]], axis=1)
+        assert r["cluster"] == far.argmin() and np.isclose(r["distance"], far.min())
